@@ -24,7 +24,7 @@ def _ymd_to_date(year: Column, month: Column, day: Column) -> Column:
         F.lpad(month.cast("string"), 2, "0"),
         F.lpad(day.cast("string"), 2, "0"),
     )
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def parse_mdy_short(text: Column, pivot: int = PIVOT_YEAR) -> Column:
@@ -40,7 +40,7 @@ def parse_mdy_short(text: Column, pivot: int = PIVOT_YEAR) -> Column:
 def parse_iso(text: Column) -> Column:
     """Parse ``yyyy-MM-dd`` text; anything else is NULL."""
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_visit_date(text: Column, pivot: int = PIVOT_YEAR) -> Column:

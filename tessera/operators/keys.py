@@ -96,20 +96,21 @@ def lookup_first_match(facts: DataFrame, dim: DataFrame, fact_keys: Sequence[str
     """Attach to each fact row the lowest ``id_col`` of ``dim`` whose keys
     equal the fact's keys; ``default`` when nothing matches.
 
-    Rows with a NULL key cannot match, so they skip the join instead of
-    piling into one shuffle partition (a NULL key is often the most common
-    value of all).
+    A NULL key cannot match, yet hashing would send every such row to one
+    shuffle partition (NULL is often the most common key of all). Those rows
+    carry a salt taken from a hash of the row, so they spread over all
+    partitions; matching rows carry salt 0 on both sides.
     """
     lookup = first_match_ids(dim, dim_keys, id_col).withColumnRenamed(id_col, out_col)
-    for fk, dk in zip(fact_keys, dim_keys):
-        lookup = lookup.withColumnRenamed(dk, f"__lk_{fk}")
-    has_key = F.lit(True)
+    lookup = lookup.select(*[F.col(dk).alias(f"__lk_{fk}") for fk, dk in zip(fact_keys, dim_keys)],
+                           F.col(out_col), F.lit(0).cast("bigint").alias("__lk_salt"))
+    any_null = F.lit(False)
     for fk in fact_keys:
-        has_key = has_key & F.col(fk).isNotNull()
-    cond = [F.col(fk) == F.col(f"__lk_{fk}") for fk in fact_keys]
-    keyed = facts.filter(has_key).join(lookup, cond, "left").drop(*[f"__lk_{fk}" for fk in fact_keys])
-    unkeyed = facts.filter(~has_key).withColumn(out_col, F.lit(None).cast("bigint"))
-    out = keyed.unionByName(unkeyed)
+        any_null = any_null | F.col(fk).isNull()
+    salted = facts.withColumn(
+        "__salt", F.when(any_null, F.xxhash64(*[F.col(c) for c in facts.columns])).otherwise(F.lit(0).cast("bigint")))
+    cond = [F.col(fk) == F.col(f"__lk_{fk}") for fk in fact_keys] + [F.col("__salt") == F.col("__lk_salt")]
+    out = salted.join(lookup, cond, "left").drop(*[f"__lk_{fk}" for fk in fact_keys], "__lk_salt", "__salt")
     if default is not None:
         out = out.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(default).cast("bigint")))
     return out
