@@ -16,13 +16,15 @@ def to_money(c: Column, precision: int = 19, scale: int = 4) -> Column:
 
 def decimal_avg(total: Column, count: Column, places: int, precision: int = 38) -> Column:
     """``total / count`` rounded half up to ``places``; NULL when count is 0."""
-    q = F.try_divide(total.cast("decimal(38,4)"), count.cast("decimal(20,0)"))
+    # decimal(24,4) / decimal(18,0) keeps 18 places in the quotient, so the
+    # half-up rounding below is not preceded by a coarser one.
+    q = F.try_divide(total.cast("decimal(24,4)"), count.cast("decimal(18,0)"))
     return F.round(q, places).cast(f"decimal({precision},{places})")
 
 
 def percent(part: Column, whole: Column, places: int = 1) -> Column:
     """``100 * part / whole`` rounded half up; NULL when whole is 0."""
-    q = F.try_divide((part * 100).cast("decimal(38,0)"), whole.cast("decimal(20,0)"))
+    q = F.try_divide((part * 100).cast("decimal(20,0)"), whole.cast("decimal(18,0)"))
     return F.round(q, places).cast(f"decimal(10,{places})")
 
 

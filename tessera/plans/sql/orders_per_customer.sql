@@ -1,2 +1,2 @@
-SELECT customer_id, arg_min(customer_name, order_id) AS customer_name, COUNT(DISTINCT order_id) AS orders
+SELECT customer_id, arg_min_null(customer_name, order_id) AS customer_name, COUNT(DISTINCT order_id) AS orders
 FROM shop_orders GROUP BY customer_id

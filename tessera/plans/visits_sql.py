@@ -102,7 +102,7 @@ _IDS = """
 ct AS (SELECT customer_name, customer_phone, customer_email, loyalty_member, MIN(visit_id) AS f
        FROM c WHERE customer_name IS NOT NULL GROUP BY ALL),
 cid AS (SELECT customer_name, 1 + ROW_NUMBER() OVER (ORDER BY f) AS customer_id, loyalty_member FROM ct),
-cmin AS (SELECT customer_name, MIN(customer_id) AS customer_id, arg_min(loyalty_member, customer_id) AS loyal
+cmin AS (SELECT customer_name, MIN(customer_id) AS customer_id, arg_min_null(loyalty_member, customer_id) AS loyal
          FROM cid GROUP BY customer_name),
 st AS (SELECT server_emp_id, server_name, server_birth_date, server_tin, start_date_hired, end_date_hired,
               hourly_rate, MIN(visit_id) AS f FROM c WHERE server_emp_id IS NOT NULL GROUP BY ALL),
