@@ -45,7 +45,8 @@ def actor_film_counts_frame(actors: DataFrame, credits: DataFrame, prefix: str)
     """Actors whose last name starts with ``prefix`` (case ignored) with
     their number of distinct films; actors without credits are absent."""
     chosen = actors.filter(starts_with_ci(F.col("last_name"), prefix))
-    films = (credits.select("actor_id", "film_id").distinct().groupBy("actor_id")
+    films = (credits.filter(F.col("film_id").isNotNull()).select("actor_id", "film_id").distinct()
+             .groupBy("actor_id")
              .agg(F.count(F.lit(1)).alias("films")))
     return chosen.join(films, "actor_id").select("actor_id", "first_name", "last_name", "films")
 

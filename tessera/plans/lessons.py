@@ -108,9 +108,10 @@ def author_modules_frame(authors: DataFrame, modules: DataFrame, mapping: DataFr
     """Each author's distinct module titles, sorted and joined with '; '.
     Titles are de-duplicated by a distributed aggregate before the per-author
     list is built, so each list holds distinct titles only."""
-    taught = (mapping.join(authors.select("aid"), "aid", "left_semi")
-              .join(modules.select("subject", "number", "title"), ["subject", "number"]))
-    counts = taught.groupBy("aid").agg(F.count_distinct("subject", "number").alias("module_count"))
+    m = modules.select(F.col("subject").alias("__s"), F.col("number").alias("__n"), "title")
+    known = mapping.join(authors.select("aid"), "aid", "left_semi")
+    taught = known.join(m, known["subject"].eqNullSafe(m["__s"]) & (known["number"] == m["__n"]))
+    counts = taught.groupBy("aid").agg(F.count_distinct(F.struct("subject", "number")).alias("module_count"))
     titles = (taught.select("aid", "title").distinct().groupBy("aid")
               .agg(F.array_join(F.array_sort(F.collect_list("title")), "; ").alias("modules")))
     return titles.join(counts, "aid").select("aid", "modules", "module_count")
