@@ -69,6 +69,12 @@ def consecutive_ids(df: DataFrame, order_by: Sequence[Column | str], id_col: str
                                  for v, f in zip(row, key_type.fields)]) for row in picks]
         bucket = _bucket_expr(key_struct, bound_cols, key_type)
 
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if buckets == 1:
+        # Small input: one ordered window, no offsets needed.
+        numbered = tmp.withColumn("__rn", F.row_number().over(Window.orderBy(*[F.col(k) for k in keys])))
+        return (numbered.withColumn(id_col, (start_col + F.col("__rn")).cast("bigint"))
+                .drop("__rn", *keys))
     tmp = tmp.withColumn("__bucket", bucket)
     within = Window.partitionBy("__bucket").orderBy(*[F.col(k) for k in keys])
     numbered = tmp.withColumn("__rn", F.row_number().over(within))
@@ -78,7 +84,6 @@ def consecutive_ids(df: DataFrame, order_by: Sequence[Column | str], id_col: str
         "__offset",
         F.coalesce(F.sum("__size").over(
             Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     out = (numbered.join(F.broadcast(offsets.select("__bucket", "__offset")), "__bucket")
            .withColumn(id_col, (start_col + F.col("__offset") + F.col("__rn")).cast("bigint")))
     return out.drop("__bucket", "__rn", "__offset", *keys)

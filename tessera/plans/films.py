@@ -29,7 +29,7 @@ def first_title(catalog: DataFrame) -> Column:
 
 def film_by_title_frame(catalog: DataFrame, title: str | Column) -> DataFrame:
     t = title if isinstance(title, Column) else F.lit(title)
-    return catalog.filter(F.col("title") == t).select(*LOOKUP_COLUMNS).dropDuplicates(["film_id"])
+    return catalog.filter(F.col("title") == t).select(*LOOKUP_COLUMNS).distinct()
 
 
 def cluster_by_title(catalog: DataFrame, path: str, partitions: int | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from tessera.functions.text import (clamp_min, hh_mm_ss, sentinel_to_null, text_
                                     to_decimal, to_int)
 from tessera.operators.keys import consecutive_ids, lookup_first_match
 from tessera.operators.members import get_or_create
-from tessera.operators.relational import distinct_count_per_group
+from tessera.operators.relational import distinct_count_per_group, one_per_key
 from tessera.session import run_dir
 from tessera.sources.tables import read_table, write_and_read
 
@@ -69,7 +69,7 @@ def clean_visits(raw: DataFrame, birth_not_after: str = BIRTH_NOT_AFTER) -> Data
     """Type the raw log: one row per visit_id; sentinels and blanks become
     NULL; dates in ``M/d/yy`` or ISO form; money as decimal(19,4); negative
     waits become 0; the two flags become booleans. No defaults are filled."""
-    once = raw.dropDuplicates(["visit_id"])
+    once = one_per_key(raw, ["visit_id"])
 
     def txt(c: str) -> Column:
         return sentinel_to_null(F.col(c))
@@ -323,7 +323,7 @@ def table_counts_frame(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFr
 
 def check_rows_frame(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row per (visit_id, rule) violated by the cleaned log."""
-    raw_wait = raw.dropDuplicates(["visit_id"]).select("visit_id", F.col("wait_time").alias("__raw_wait"))
+    raw_wait = one_per_key(raw.select("visit_id", F.col("wait_time").alias("__raw_wait")), ["visit_id"])
     c = clean.join(raw_wait, "visit_id", "left")
     wait_num = to_int(F.col("__raw_wait"))
     rules = [
@@ -498,8 +498,11 @@ def visit_log_load_job(spark: SparkSession, raw: DataFrame, out: str) -> DataFra
 
 
 def _normalised(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    raw, clean = load_clean(spark, source)
-    return raw, clean, normalise(clean)
+    """Clean and normalise once, writing every table; queries then read the
+    stored tables as a load would leave them."""
+    out = run_dir(spark, "visits")
+    raw, clean = load_clean(spark, source, out)
+    return raw, clean, write_tables(normalise(clean), out)
 
 
 def visit_log_load(spark: SparkSession, source: str) -> DataFrame:
