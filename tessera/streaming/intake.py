@@ -103,7 +103,8 @@ def run_intake_stream(spark: SparkSession, stream: DataFrame, state: IntakeState
 def intake_table_stream(spark: SparkSession, folder: str, glob: str = "intake_files*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream intake rows stored as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(INTAKE_SCHEMA).option("pathGlobFilter", glob)
+    reader = (spark.readStream.schema(INTAKE_SCHEMA).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
