@@ -101,8 +101,10 @@ class DocumentStore:
     def append(self, docs: DataFrame, subfolder: str | None = None) -> None:
         target = self.path if subfolder is None else f"{self.path}/{subfolder}"
         mode = "append" if subfolder is None else "overwrite"
-        docs.select(*[f.name for f in STORE_SCHEMA.fields]).write.mode(mode).partitionBy(
-            "first_day", "ext").parquet(target)
+        # One writer per folder instead of one file per folder in every task;
+        # adaptive execution still splits a day that holds many documents.
+        (docs.select(*[f.name for f in STORE_SCHEMA.fields]).hint("rebalance", "first_day", "ext")
+         .write.mode(mode).partitionBy("first_day", "ext").parquet(target))
 
     def read(self) -> DataFrame:
         """Stored documents; partition values stay text (``030624``)."""

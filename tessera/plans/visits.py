@@ -364,6 +364,10 @@ def check_dependencies_frame(raw: DataFrame, clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _visits_with_bills(tables: dict[str, DataFrame]) -> DataFrame:
+    """Visits with their bill amounts: the stored wide visit table when there
+    is one (the three tables are its projections), else a join on visit_id."""
+    if "resolved" in tables:
+        return tables["resolved"]
     return (tables["visit"].join(tables["billing"].drop("visit_id").withColumnRenamed("billing_id", "visit_id"),
                                  "visit_id")
             .join(tables["alcohol_billing"].withColumnRenamed("billing_id", "visit_id"), "visit_id", "left")
@@ -497,12 +501,29 @@ def visit_log_load_job(spark: SparkSession, raw: DataFrame, out: str) -> DataFra
                     F.coalesce("alcohol_bill", F.lit(0).cast(MONEY)).alias("alcohol_bill")))
 
 
+def stored_tables(clean: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the dimensions, the rejects and one wide table of resolved
+    visits with their bills; the visit, billing and alcohol billing tables are
+    projections of that wide table, so reading them back needs no join."""
+    lookups = visit_lookups_frames(clean)
+    dims = {**{LOOKUPS[k][0]: v for k, v in lookups.items()},
+            "customer": customers_table(clean), "server": servers_table(clean)}
+    written = write_tables(dims, out)
+    resolved = write_and_read(
+        resolve_visits(clean, {k: written[LOOKUPS[k][0]] for k in LOOKUPS}, written["customer"],
+                       written["server"]), f"{out}/resolved")
+    written.update({"resolved": resolved, "visit": facts_of(resolved), "billing": billing_of(resolved),
+                    "alcohol_billing": alcohol_billing_of(resolved),
+                    "rejected": write_and_read(rejected_visits(clean), f"{out}/rejected")})
+    return written
+
+
 def _normalised(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    """Clean and normalise once, writing every table; queries then read the
+    """Clean and normalise once, writing the tables; queries then read the
     stored tables as a load would leave them."""
     out = run_dir(spark, "visits")
     raw, clean = load_clean(spark, source, out)
-    return raw, clean, write_tables(normalise(clean), out)
+    return raw, clean, stored_tables(clean, out)
 
 
 def visit_log_load(spark: SparkSession, source: str) -> DataFrame:

@@ -14,6 +14,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> None:
     """Write a DataFrame as Parquet. Paths are fresh per run, so the default
     refuses to overwrite anything that already exists."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -67,7 +67,7 @@ class IntakeState:
                        .drop("__t", "__taken"))
         suffix = f"batch_id={batch_id}"
         (decided.filter(F.col("outcome") == "stored").select(*[f.name for f in STORE_SCHEMA.fields])
-         .write.mode("overwrite").partitionBy("first_day", "ext").parquet(f"{self.out}/store/{suffix}"))
+         .hint("rebalance", "first_day", "ext").write.mode("overwrite").partitionBy("first_day", "ext").parquet(f"{self.out}/store/{suffix}"))
         (decided.select("path", "outcome", "target")
          .write.mode("overwrite").parquet(f"{self.out}/outcomes/{suffix}"))
         outcomes = self.spark.read.parquet(f"{self.out}/outcomes/{suffix}")

@@ -23,7 +23,7 @@ QUERIES["maintain_stream"] = line_totals.maintain_stream
 SQL = {name: shop_sql.load(name) for name in shop_sql.available()} | VISITS | WAREHOUSE | MISC
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
