@@ -243,56 +243,54 @@ def normalise(clean: DataFrame) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- checks
 
+def _named(df: DataFrame, name: str, value: Column, col: str) -> DataFrame:
+    return df.agg(value.cast("bigint").alias(col)).select(F.lit(name).alias("__name"), col)
+
+
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def reconcile_counts_frame(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct restaurants, customers, servers and visits: log vs tables,
-    placeholders excluded on both sides."""
-    expected = clean.agg(
-        F.count_distinct("restaurant").alias("restaurants"),
-        F.count_distinct("customer_name").alias("customers"),
-        F.count_distinct("server_emp_id").alias("servers"),
-        F.count_distinct("visit_id").alias("visits"))
-    actual = {
-        "restaurants": tables["restaurant"].agg(F.count_distinct("restaurant_name")),
-        "customers": tables["customer"].filter(F.col("customer_id") != UNKNOWN)
-        .agg(F.count_distinct("customer_name")),
-        "servers": tables["server"].filter(F.col("server_id") != UNKNOWN)
-        .agg(F.count_distinct("server_emp_id")),
-        "visits": tables["visit"].agg(F.count(F.lit(1))),
-    }
-    rejected = tables["rejected"].agg(F.count(F.lit(1))).scalar()
-    act = expected.select(
-        F.lit(actual["restaurants"].scalar()).alias("restaurants"),
-        F.lit(actual["customers"].scalar()).alias("customers"),
-        F.lit(actual["servers"].scalar()).alias("servers"),
-        (actual["visits"].scalar() + rejected).alias("visits"))
-    checks = ["restaurants", "customers", "servers", "visits"]
-    e = expected.unpivot([], checks, "check", "expected")
-    a = act.unpivot([], checks, "check", "actual")
-    return (e.join(a, "check")
-            .select("check", F.col("expected").cast("bigint"), F.col("actual").cast("bigint"),
+    placeholders excluded on both sides. All counts run as one job."""
+    known_c = tables["customer"].filter(F.col("customer_id") != UNKNOWN)
+    known_s = tables["server"].filter(F.col("server_id") != UNKNOWN)
+    expected = _stack([
+        _named(clean, "restaurants", F.count_distinct("restaurant"), "expected"),
+        _named(clean, "customers", F.count_distinct("customer_name"), "expected"),
+        _named(clean, "servers", F.count_distinct("server_emp_id"), "expected"),
+        _named(clean, "visits", F.count_distinct("visit_id"), "expected")])
+    actual = _stack([
+        _named(tables["restaurant"], "restaurants", F.count_distinct("restaurant_name"), "actual"),
+        _named(known_c, "customers", F.count_distinct("customer_name"), "actual"),
+        _named(known_s, "servers", F.count_distinct("server_emp_id"), "actual"),
+        _named(tables["visit"], "visits", F.count(F.lit(1)), "actual"),
+        _named(tables["rejected"], "visits", F.count(F.lit(1)), "actual"),
+    ]).groupBy("__name").agg(F.sum("actual").cast("bigint").alias("actual"))
+    return (expected.join(actual, "__name")
+            .select(F.col("__name").alias("check"), "expected", "actual",
                     (F.col("expected") == F.col("actual")).alias("ok")))
 
 
 def reconcile_sums_frame(clean: DataFrame, tables: dict[str, DataFrame], tolerance: str = "0.01") -> DataFrame:
     """Food, alcohol and tip totals: stored log rows vs loaded bills."""
-    zero = F.lit(0).cast("decimal(29,4)")
-
     def total(c: str) -> Column:
-        return F.coalesce(F.sum(F.coalesce(F.col(c), F.lit(0).cast(MONEY))), zero).cast("decimal(29,4)")
+        return F.coalesce(F.sum(F.coalesce(F.col(c), F.lit(0).cast(MONEY))), F.lit(0)).cast("decimal(29,4)")
 
     stored = clean.filter(reject_reason(clean).isNull())
-    expected = stored.agg(total("food_bill").alias("food"), total("alcohol_bill").alias("alcohol"),
-                          total("tip_amount").alias("tip"))
-    bills = tables["billing"].agg(total("food_bill").alias("food"), total("tip_amount").alias("tip"))
-    alcohol = tables["alcohol_billing"].agg(total("alcohol_bill").alias("alcohol"))
-    act = expected.select(bills.select("food").scalar().alias("food"),
-                          alcohol.select("alcohol").scalar().alias("alcohol"),
-                          bills.select("tip").scalar().alias("tip"))
-    checks = ["food", "alcohol", "tip"]
-    e = expected.unpivot([], checks, "check", "expected")
-    a = act.unpivot([], checks, "check", "actual")
-    return (e.join(a, "check")
-            .select("check", F.col("expected").cast("decimal(29,4)"), F.col("actual").cast("decimal(29,4)"),
+    expected = _stack([_named(stored, "food", total("food_bill"), "expected"),
+                       _named(stored, "alcohol", total("alcohol_bill"), "expected"),
+                       _named(stored, "tip", total("tip_amount"), "expected")])
+    actual = _stack([_named(tables["billing"], "food", total("food_bill"), "actual"),
+                     _named(tables["alcohol_billing"], "alcohol", total("alcohol_bill"), "actual"),
+                     _named(tables["billing"], "tip", total("tip_amount"), "actual")])
+    return (expected.join(actual, "__name")
+            .select(F.col("__name").alias("check"), F.col("expected").cast("decimal(29,4)"),
+                    F.col("actual").cast("decimal(29,4)"),
                     (F.abs(F.col("expected") - F.col("actual")) <= F.lit(tolerance).cast("decimal(29,4)"))
                     .alias("ok")))
 
@@ -300,25 +298,20 @@ def reconcile_sums_frame(clean: DataFrame, tables: dict[str, DataFrame], toleran
 def table_counts_frame(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each loaded table against the count implied by the log."""
     stored = clean.filter(reject_reason(clean).isNull())
-    n_stored = stored.agg(F.count(F.lit(1))).scalar()
-    expected = {
-        "restaurant": clean.agg(F.count_distinct("restaurant")).scalar(),
-        "meal_type": clean.agg(F.count_distinct("meal_type")).scalar(),
-        "payment_method": clean.agg(F.count_distinct("payment_method")).scalar(),
-        "customer": clean.filter(F.col("customer_name").isNotNull()).select(*CUSTOMER_TUPLE).distinct()
-        .agg(F.count(F.lit(1)) + 1).scalar(),
-        "server": clean.filter(F.col("server_emp_id").isNotNull()).select(*SERVER_TUPLE).distinct()
-        .agg(F.count(F.lit(1)) + 1).scalar(),
-        "visit": n_stored, "billing": n_stored, "alcohol_billing": n_stored,
-    }
-    one = clean.sparkSession.range(1)
-    rows = None
-    for name in TABLES:
-        part = one.select(F.lit(name).alias("table_name"),
-                          F.lit(expected[name]).cast("bigint").alias("expected"),
-                          F.lit(tables[name].agg(F.count(F.lit(1))).scalar()).cast("bigint").alias("actual"))
-        rows = part if rows is None else rows.unionByName(part)
-    return rows.withColumn("ok", F.col("expected") == F.col("actual"))
+    named_customers = clean.filter(F.col("customer_name").isNotNull()).select(*CUSTOMER_TUPLE).distinct()
+    staffed = clean.filter(F.col("server_emp_id").isNotNull()).select(*SERVER_TUPLE).distinct()
+    n_stored = F.count(F.lit(1))
+    expected = _stack([
+        _named(clean, "restaurant", F.count_distinct("restaurant"), "expected"),
+        _named(clean, "meal_type", F.count_distinct("meal_type"), "expected"),
+        _named(clean, "payment_method", F.count_distinct("payment_method"), "expected"),
+        _named(named_customers, "customer", F.count(F.lit(1)) + 1, "expected"),
+        _named(staffed, "server", F.count(F.lit(1)) + 1, "expected"),
+        *[_named(stored, name, n_stored, "expected") for name in ("visit", "billing", "alcohol_billing")]])
+    actual = _stack([_named(tables[name], name, F.count(F.lit(1)), "actual") for name in TABLES])
+    return (expected.join(actual, "__name")
+            .select(F.col("__name").alias("table_name"), "expected", "actual",
+                    (F.col("expected") == F.col("actual")).alias("ok")))
 
 
 def check_rows_frame(raw: DataFrame, clean: DataFrame) -> DataFrame:

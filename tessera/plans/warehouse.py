@@ -180,7 +180,7 @@ def time_agg_facts_frame(facts: DataFrame, dim_location: DataFrame) -> DataFrame
     per-transaction average, minimum and maximum, distinct customers and
     transactions. One pass: each fact row is expanded to its four periods
     and all levels aggregate in one shuffle, combining map-side."""
-    f = with_country(facts, dim_location)
+    f = facts if "country" in facts.columns else with_country(facts, dim_location)
     day = F.to_date("transaction_date")
     periods = F.array(*[F.struct(F.lit(i).alias("ord"), F.lit(level).alias("time_level"),
                                  (day if level == "day" else F.trunc(day, level)).alias("start"))
@@ -280,14 +280,21 @@ class Star:
     def sales_rejects(self) -> DataFrame:
         return self._get("sales_rejects", lambda: sales_rejects_frame(self.resolved))
 
+    @property
+    def fact_rows(self) -> DataFrame:
+        """Resolved fact rows without fact ids. Their country is the one the
+        location key was looked up by, i.e. the location's country."""
+        return self._get("fact_rows", lambda: self.resolved.filter(F.col("reason").isNull()).select(
+            "time_key", "customer_key", "product_key", "location_key", "source_system", "source_transaction_id",
+            "transaction_date", "quantity", "amount", "country"))
+
     @property
     def time_agg_facts(self) -> DataFrame:
-        return self._get("time_agg_facts", lambda: time_agg_facts_frame(self.sales_facts, self.dim_location))
+        return self._get("time_agg_facts", lambda: time_agg_facts_frame(self.fact_rows, self.dim_location))
 
     @property
     def facts_with_country(self) -> DataFrame:
-        return self._get("facts_with_country", lambda: with_country(self.sales_facts, self.dim_location)
-                         .withColumn("year", F.year("transaction_date")))
+        return self._get("facts_with_country", lambda: self.fact_rows.withColumn("year", F.year("transaction_date")))
 
 
 def read_sources(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -306,7 +313,6 @@ def materialised_star(spark: SparkSession, source: str, out: str | None = None,
     for name in ["dim_location", "dim_customer", "dim_product"]:
         s._cache[name] = write_and_read(getattr(s, name), f"{out}/{name}")
     s._cache["resolved"] = write_and_read(s.resolved, f"{out}/resolved")
-    s._cache["sales_facts"] = write_and_read(s.sales_facts, f"{out}/sales_facts_stage")
     return s
 
 
@@ -413,11 +419,11 @@ def duplicate_source_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sales_year_range(spark: SparkSession, source: str) -> DataFrame:
-    return year_range_frame(dw(spark, source).sales_facts)
+    return year_range_frame(dw(spark, source).fact_rows)
 
 
 def latest_year_revenue(spark: SparkSession, source: str) -> DataFrame:
-    f = dw(spark, source).sales_facts.withColumn("year", F.year("transaction_date"))
+    f = dw(spark, source).facts_with_country
     last = _last_year(f)
     return (f.filter(F.col("year") == last)
             .agg(F.sum("amount").cast("decimal(20,2)").alias("revenue"))
