@@ -530,8 +530,12 @@ def clean_visits_query(spark: SparkSession, source: str) -> DataFrame:
 
 
 def visit_lookups(spark: SparkSession, source: str) -> DataFrame:
-    _, clean = load_clean(spark, source)
-    return lookups_long(visit_lookups_frames(clean))
+    """Write the restaurant, meal type and payment method tables and return
+    them stacked."""
+    out = run_dir(spark, "visit_lookups")
+    _, clean = load_clean(spark, source, out)
+    written = write_tables(visit_lookups_frames(clean), out)
+    return lookups_long(written)
 
 
 def visit_customers(spark: SparkSession, source: str) -> DataFrame:

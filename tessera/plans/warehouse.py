@@ -371,8 +371,16 @@ def sales_extract(spark: SparkSession, source: str) -> DataFrame:
     return star(spark, source).sales_extract
 
 
+def write_facts(facts: DataFrame, path: str) -> DataFrame:
+    """Write facts partitioned by the year of the transaction and return
+    them read back (without the partition column)."""
+    with_year = facts.withColumn("year", F.year("transaction_date"))
+    return write_and_read(with_year, path, partition_by=["year"]).drop("year")
+
+
 def sales_facts(spark: SparkSession, source: str) -> DataFrame:
-    return dw(spark, source).sales_facts
+    s = dw(spark, source)
+    return write_facts(s.sales_facts, f"{run_dir(spark, 'sales_facts')}/sales_facts")
 
 
 def sales_rejects(spark: SparkSession, source: str) -> DataFrame:
@@ -481,14 +489,18 @@ def warehouse_load_job(spark: SparkSession, source: str, out: str, as_of: str =
         written[name] = write_and_read(getattr(s, name), f"{out}/{name}")
         s._cache[name] = written[name]
     s._cache["resolved"] = write_and_read(s.resolved, f"{out}/_resolved")
-    facts = s.sales_facts.withColumn("year", F.year("transaction_date"))
-    written["sales_facts"] = write_and_read(facts, f"{out}/sales_facts", partition_by=["year"]).drop("year")
+    written["sales_facts"] = write_facts(s.sales_facts, f"{out}/sales_facts")
     s._cache["sales_facts"] = written["sales_facts"]
     written["sales_rejects"] = write_and_read(s.sales_rejects, f"{out}/sales_rejects")
     written["time_agg_facts"] = write_and_read(s.time_agg_facts, f"{out}/time_agg_facts")
     order = ["time_agg_facts", "sales_rejects", "sales_facts", "dim_time", "dim_product", "dim_customer",
              "dim_location"]
     replace_tables(spark, {f"star_{n}": f"{out}/{n}" for n in written}, drop_order=[f"star_{n}" for n in order])
+    by_source = (s.resolved.groupBy("source_system")
+                 .agg(F.count(F.lit(1)).alias("extract"),
+                      F.count(F.when(F.col("reason").isNull(), 1)).alias("facts"),
+                      F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejects")))
+    by_source.write.mode("errorifexists").parquet(f"{out}/load_report_by_source")
     counts = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

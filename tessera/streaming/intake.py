@@ -36,7 +36,8 @@ _STORED_SCHEMA = T.StructType(STORE_SCHEMA.fields + [T.StructField("batch_id", T
 
 class IntakeState:
     """Folders of one intake job under ``out``: ``store`` (partitioned by
-    batch, first day and extension), ``outcomes``, ``audit``, ``checkpoint``."""
+    batch, first day and extension), ``outcomes``, ``rejects``, ``audit`` and
+    ``checkpoint``."""
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
@@ -70,6 +71,9 @@ class IntakeState:
          .hint("rebalance", "first_day", "ext").write.mode("overwrite").partitionBy("first_day", "ext").parquet(f"{self.out}/store/{suffix}"))
         (decided.select("path", "outcome", "target")
          .write.mode("overwrite").parquet(f"{self.out}/outcomes/{suffix}"))
+        (decided.filter(F.col("outcome") != "stored")
+         .select("path", "file_name", F.col("outcome").alias("reason"), "target")
+         .write.mode("overwrite").parquet(f"{self.out}/rejects/{suffix}"))
         outcomes = self.spark.read.parquet(f"{self.out}/outcomes/{suffix}")
         stored = self.spark.read.schema(STORE_SCHEMA).option("basePath", f"{self.out}/store/{suffix}").parquet(
             f"{self.out}/store/{suffix}")
