@@ -38,14 +38,12 @@ def ranked(df: DataFrame, k: int, order_by: Sequence[Column], position_col: str
     return top.withColumn(position_col, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key value (for inputs whose rows with equal keys are
-    replayed copies). A row number over the key keeps the row exactly and,
-    unlike an aggregate over ``first`` of string columns, stays on Spark's
-    fast sort-and-scan path."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*keys).orderBy(*keys)
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+def drop_replays(df: DataFrame) -> DataFrame:
+    """Remove replayed rows, which arrive as identical copies. ``distinct``
+    is a hash aggregate that combines map-side, so even a row replayed a
+    great many times collapses within each task before any shuffle, where a
+    window over the key would send every copy to one task."""
+    return df.distinct()
 
 
 def duplicate_values(df: DataFrame, keys: Sequence[str], count_col: str = "occurrences") -> DataFrame:

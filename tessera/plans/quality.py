@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import consecutive_ids
-from tessera.operators.relational import duplicate_values
+from tessera.operators.relational import drop_replays, duplicate_values
 from tessera.sources.tables import read_table
 
 # Declared keys of the raw tables.
@@ -82,7 +82,7 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 def payment_row_ids(payments: DataFrame, start: int = 0) -> DataFrame:
     """Consecutive ids for distinct payments in (payment_date NULLs last,
     payment_id) order, continuing after ``start``."""
-    once = payments.dropDuplicates(["payment_id"]).select("payment_id", "payment_date")
+    once = drop_replays(payments.select("payment_id", "payment_date"))
     keyed = consecutive_ids(once, [F.col("payment_date").isNull(), F.col("payment_date"), F.col("payment_id")],
                             "row_id", start=start)
     return keyed.select("payment_id", "row_id")

@@ -23,7 +23,7 @@ from tessera.functions.text import (clamp_min, hh_mm_ss, sentinel_to_null, text_
                                     to_decimal, to_int)
 from tessera.operators.keys import consecutive_ids, lookup_first_match
 from tessera.operators.members import get_or_create
-from tessera.operators.relational import distinct_count_per_group, one_per_key
+from tessera.operators.relational import distinct_count_per_group, drop_replays
 from tessera.session import run_dir
 from tessera.sources.tables import read_table, write_and_read
 
@@ -69,7 +69,7 @@ def clean_visits(raw: DataFrame, birth_not_after: str = BIRTH_NOT_AFTER) -> Data
     """Type the raw log: one row per visit_id; sentinels and blanks become
     NULL; dates in ``M/d/yy`` or ISO form; money as decimal(19,4); negative
     waits become 0; the two flags become booleans. No defaults are filled."""
-    once = one_per_key(raw, ["visit_id"])
+    once = drop_replays(raw)
 
     def txt(c: str) -> Column:
         return sentinel_to_null(F.col(c))
@@ -316,7 +316,7 @@ def table_counts_frame(clean: DataFrame, tables: dict[str, DataFrame]) -> DataFr
 
 def check_rows_frame(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row per (visit_id, rule) violated by the cleaned log."""
-    raw_wait = one_per_key(raw.select("visit_id", F.col("wait_time").alias("__raw_wait")), ["visit_id"])
+    raw_wait = drop_replays(raw.select("visit_id", F.col("wait_time").alias("__raw_wait")))
     c = clean.join(raw_wait, "visit_id", "left")
     wait_num = to_int(F.col("__raw_wait"))
     rules = [

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import date_key
 from tessera.functions.money import decimal_avg, format_dollars
 from tessera.operators.keys import consecutive_ids, lookup_first_match
-from tessera.operators.relational import duplicate_values, lowest_row_attrs, one_per_key
+from tessera.operators.relational import duplicate_values, lowest_row_attrs, drop_replays
 from tessera.session import run_dir
 from tessera.sources.tables import read_table, write_and_read
 
@@ -74,7 +74,7 @@ def dim_customer_frame(film_customers: DataFrame, music_customers: DataFrame, as
 
 def dim_product_frame(film_catalog: DataFrame, music_tracks: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """One row per film and category, and per track."""
-    films = one_per_key(film_catalog, ["film_id", "category"]).select(
+    films = drop_replays(film_catalog).select(
         F.col("film_id").alias("source_product_id"), F.lit(FILM).alias("source_system"),
         F.lit(FILM).alias("product_type"), "title", F.col("category").alias("category_genre"),
         _null("string").alias("artist_actor"), F.col("release_year").cast("smallint").alias("release_year"),
@@ -120,7 +120,7 @@ def sales_extract_frame(film_customers: DataFrame, film_payments: DataFrame,
     """Film payments (quantity 1, the customer's country) and music invoice
     lines (billing country) in one shape. Music amounts are the unit price
     unless ``extend_price`` multiplies them by the quantity."""
-    pay = film_payments.dropDuplicates(["payment_id"])
+    pay = drop_replays(film_payments)
     countries = film_customers.select("customer_id", F.col("country").alias("__country"))
     film = pay.join(countries, "customer_id", "left").select(
         F.lit(FILM).alias("source_system"), F.col("payment_id").alias("source_transaction_id"),
@@ -128,7 +128,7 @@ def sales_extract_frame(film_customers: DataFrame, film_payments: DataFrame,
         F.col("payment_date").cast("timestamp_ntz").alias("transaction_date"),
         F.lit(1).alias("quantity"), F.col("amount").cast("decimal(10,2)").alias("amount"),
         F.col("__country").alias("country"))
-    lines = one_per_key(music_invoice_lines, ["invoice_line_id"])
+    lines = drop_replays(music_invoice_lines)
     amount = F.col("unit_price") * F.col("quantity") if extend_price else F.col("unit_price")
     music = lines.select(
         F.lit(MUSIC).alias("source_system"), F.col("invoice_line_id").alias("source_transaction_id"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.relational import one_per_key
+from tessera.operators.relational import drop_replays
 from tessera.plans.documents import STORE_SCHEMA, audit_frame, choose_targets, with_fields
 
 INTAKE_SCHEMA = T.StructType([
@@ -52,7 +52,7 @@ class IntakeState:
         return df if before is None else df.filter(F.col("batch_id") < before)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = one_per_key(batch.select(*[f.name for f in INTAKE_SCHEMA.fields]), ["path"])
+        rows = drop_replays(batch.select(*[f.name for f in INTAKE_SCHEMA.fields]))
         earlier = self._read("outcomes", _OUTCOME_SCHEMA, batch_id)
         if earlier is not None:
             rows = rows.join(earlier.select("path"), "path", "left_anti")
