@@ -55,3 +55,25 @@ def test_load_job_writes_reconciled_tables(spark, tmp_path):
     assert out.agg(F.sum("food_bill")).first()[0] == Decimal("390.0000")
     again = v.visit_log_load_job(spark, raw, str(tmp_path / "load2"))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_appended_visits_continue_ids_and_skip_zero_alcohol(spark):
+    base = spark.createDataFrame([(40,), (41,)], "visit_id long")
+    requests = spark.createDataFrame(
+        [(77, 1, 1, Decimal("0.0000")), (70, 2, 1, Decimal("5.0000"))],
+        "visit_id long, customer_id long, restaurant_id long, alcohol_bill decimal(19,4)")
+    rows = {r["visit_id"]: (r["new_visit_id"], r["alcohol_row"])
+            for r in v.store_visit_rows(requests, base).collect()}
+    assert rows == {70: (42, True), 77: (43, False)}
+
+
+def test_dependencies_report_a_second_spelling(spark):
+    # invented server rows for the test
+    raw = _raw(spark, [
+        {"visit_id": 1, "server_emp_id": "7", "server_name": "Lee, Bo"},
+        {"visit_id": 2, "server_emp_id": "7", "server_name": "Lee, B."},
+        {"visit_id": 3, "server_emp_id": "8", "server_name": "Ray, Al"},
+        {"visit_id": 4, "server_emp_id": "8", "server_name": "Ray, Al"},
+    ])
+    rows = v.check_dependencies_frame(raw, v.clean_visits(raw)).collect()
+    assert [(r["dependency"], r["determinant"], r["variants"]) for r in rows] == [("server", "7", 2)]
