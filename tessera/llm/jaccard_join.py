@@ -350,6 +350,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def keep_one_each(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each class of near-duplicates, that of the smallest doc_id, with all columns."""
+    first = near_duplicates(docs).where("component_id = doc_id").select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi")
+
+
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: doc_id, n_shingles, component_id, n_links."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

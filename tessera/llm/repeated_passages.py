@@ -207,31 +207,40 @@ def repeats_in_blocks(length: int):
     return run
 
 
+def left_over(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int]]:
+    """What the spans leave of each text, the number of bytes removed and of places where they were."""
+    data, offsets = flat_text(batch.column("text"))
+    for k, mine in enumerate(batch.column("spans").to_pylist()):
+        text = data[offsets[k]:offsets[k + 1]]
+        if not mine:
+            yield text.tobytes(), 0, 0
+            continue
+        cover = np.zeros(len(text) + 1, np.int32)
+        np.add.at(cover, [s["start"] for s in mine], 1)
+        np.add.at(cover, [s["end"] for s in mine], -1)
+        gone = np.cumsum(cover[:-1]) > 0
+        yield text[~gone].tobytes(), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+
+
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the spans out of the texts."""
     for batch in batches:
-        data, offsets = flat_text(batch.column("text"))
-        kept, removed, parts = [], [], []
-        spans = batch.column("spans").to_pylist()
-        for k, mine in enumerate(spans):
-            text = data[offsets[k]:offsets[k + 1]]
-            if not mine:
-                kept.append(text.tobytes())
-                removed.append(0)
-                parts.append(0)
-                continue
-            cover = np.zeros(len(text) + 1, np.int32)
-            np.add.at(cover, [s["start"] for s in mine], 1)
-            np.add.at(cover, [s["end"] for s in mine], -1)
-            gone = np.cumsum(cover[:-1]) > 0
-            kept.append(text[~gone].tobytes())
-            removed.append(int(gone.sum()))
-            parts.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+        if not batch.num_rows:
+            continue
+        _, offsets = flat_text(batch.column("text"))
+        kept, removed, parts = zip(*left_over(batch))
         yield pa.record_batch([batch.column("doc_id"), pa.array(offsets[1:] - offsets[:-1]), pa.array(removed, pa.int64()),
                                pa.array(parts, pa.int64()), pa.array(kept, pa.binary())],
                               ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def cut_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the spans out of ``text`` and leave all other columns; characters that were cut through go too."""
+    for batch in batches:
+        texts = pa.array([kept.decode("utf-8", "ignore") for kept, _, _ in left_over(batch)], batch.column("text").type)
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts).drop_columns(["spans"])
+
+
 def repeated_spans(docs: DataFrame, folder: str, length: int) -> DataFrame:
     """Byte spans (doc_id, start, end) that together cover every repeated string; they may overlap."""
     spark = docs.sparkSession
@@ -268,14 +277,22 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     n_bytes, n_removed, n_spans (maximal removed runs) and kept (the remaining bytes;
     a cut may fall inside a character). Null texts count as empty; texts below ``length`` stay.
     """
-    folder = run_dir(docs.sparkSession, "repeats")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    spans = repeated_spans(docs, folder, length)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    return with_spans(docs, length).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def with_spans(docs: DataFrame, length: int) -> DataFrame:
+    spans = repeated_spans(docs.select("doc_id", "text"), run_dir(docs.sparkSession, "repeats"), length)
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return docs.join(spans, "doc_id", "left")
+
+
+def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and all other columns (none named ``spans``) as they are."""
+    return with_spans(docs, length).mapInArrow(cut_text, docs.schema)
+
+
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without repeated 200-byte strings, as sizes and a digest."""
     done = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
