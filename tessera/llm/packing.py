@@ -43,7 +43,7 @@ def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
         for batch in batches:
             docs = batch.column("doc_id").to_pylist()
             at = 0
-            for ids, bounds in encoder(batch.column("text")):
+            for ids, bounds, _ in encoder(batch.column("text")):
                 rows = []
                 for k in range(len(bounds) - 1):
                     mine = np.append(ids[bounds[k]:bounds[k + 1]], end_id).astype("<u4")

@@ -21,14 +21,15 @@ class WordEncoder:
     """Ids of texts whose words are encoded independently of each other.
 
     ``split`` turns a string column into lists of words; ``encode`` gives a list
-    of ids for each of the words it is given.
+    of ids for each of the words it is given. With ``flags``, the last number of each
+    list isn't an id but holds flags of the word.
     """
 
-    def __init__(self, split: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], list[list[int]]]):
-        self.split, self.encode, self.known = split, encode, {}
+    def __init__(self, split: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], list[list[int]]], flags: bool = False):
+        self.split, self.encode, self.flags, self.known = split, encode, flags, {}
 
-    def __call__(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids and offsets of a few texts at a time, in order; null counts as empty."""
+    def __call__(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids, offsets and flags (those that all words have) of a few texts at a time, in order; null counts as empty."""
         column = column.fill_null("")
         for first, end in steps(flat_text(column)[1], SPLIT_BYTES):
             lists = self.split(column.slice(first, end - first))
@@ -42,9 +43,13 @@ class WordEncoder:
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
             begin = np.cumsum(sizes) - sizes
+            marks = ids[begin + sizes - 1] if self.flags else np.zeros(len(found), np.uint32)
+            sizes = sizes - self.flags
             index = words.indices.to_numpy()
             length = sizes[index]
             ends = np.cumsum(length)
             place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[index] - (ends - length), length)
             bounds = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))
-            yield ids[place], np.append(0, ends)[bounds]
+            missing = np.append(np.bitwise_not(marks[index]), np.uint32(0))
+            lacks = np.bitwise_or.reduceat(missing, bounds[:-1]) if len(bounds) > 1 else missing[:0]
+            yield ids[place], np.append(0, ends)[bounds], np.bitwise_not(np.where(np.diff(bounds) > 0, lacks, 0).astype(np.uint32))
