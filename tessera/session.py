@@ -1,8 +1,8 @@
 """Session defaults and the shared work location.
 
 Jobs that write intermediate or final tables put them under the folder the
-cluster names in ``spark.checkpoint.dir``; nothing is written to a
-machine-local temporary folder.
+cluster names in ``spark.checkpoint.dir``, or else under the warehouse; nothing
+is written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -41,18 +41,8 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:  # Spark Connect sessions have no SparkContext
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "their tables and checkpoints")
+    """The cluster's shared checkpoint folder, or its warehouse where none is set."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
