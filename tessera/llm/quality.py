@@ -32,7 +32,7 @@ HEURISTICS = {
 }
 #: Buckets of hashed features, and the size of the training sample for each class.
 BUCKETS = 4096
-SAMPLE = 3000
+SAMPLE = 1000
 MIN_WORDS = 8
 
 _SPACE = np.zeros(256, bool)
@@ -122,12 +122,12 @@ def train(x: np.ndarray, good: np.ndarray, turns: int = 300) -> np.ndarray:
     All triples together and all measures together weigh alike at the start.
     """
     parts = np.repeat([BUCKETS, len(HEURISTICS)], [BUCKETS, len(HEURISTICS)])
-    scale = (x.std(0) + 1e-3 * x[:, :BUCKETS].std(0).max() + 1e-9) * np.sqrt(parts)
+    scale = (x.std(0) + 1e-3 * x[:, :BUCKETS].std(0).max() + 1e-9) * np.sqrt(parts, dtype=np.float32)
     middle = x.mean(0)
     z = (x - middle) / scale
-    weights, constant = np.zeros(x.shape[1]), 0.0
+    weights, constant = np.zeros(x.shape[1], np.float32), 0.0
     for _ in range(turns):
-        error = good - 1 / (1 + np.exp(-np.clip(z @ weights + constant, -30, 30)))
+        error = (good - 1 / (1 + np.exp(-np.clip(z @ weights + constant, -30, 30)))).astype(np.float32)
         weights += 4 * (error @ z / len(z) - 1e-4 * weights)
         constant += 4 * error.mean()
     weights = weights / scale
@@ -171,7 +171,7 @@ def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     if len(chosen) < 2:
         return docs.select("doc_id", F.when(F.length("text") > 0, 1.0).otherwise(0.0).alias("quality"))
     fit = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").mapInArrow(features, "good double, features binary").collect()
-    x = np.stack([np.frombuffer(r["features"], np.float32) for r in fit]).astype(np.float64)
+    x = np.stack([np.frombuffer(r["features"], np.float32) for r in fit])
     return docs.mapInArrow(judge(train(x, np.array([r["good"] for r in fit]))), "doc_id long, quality double")
 
 
