@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 from tessera.llm.arrow_text import flat_text, steps
 
 #: Words whose ids a task keeps; it starts anew beyond that, which costs time but changes nothing.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
+#: Words that are encoded at once; the library's result for a word takes about a thousand times its ids.
+ENCODED_AT_ONCE = 10_000
 #: Text that is split at once.
 SPLIT_BYTES = 4 << 20
 
@@ -37,8 +39,10 @@ class WordEncoder:
             distinct = words.dictionary.to_pylist()
             if len(self.known) > CACHED_WORDS:
                 self.known = {}
-            if new := [w for w in distinct if w not in self.known]:
-                self.known.update(zip(new, self.encode(new)))
+            new = [w for w in distinct if w not in self.known]
+            for at in range(0, len(new), ENCODED_AT_ONCE):
+                part = new[at:at + ENCODED_AT_ONCE]
+                self.known.update(zip(part, self.encode(part)))
             found = [self.known[w] for w in distinct]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
