@@ -25,6 +25,7 @@ from tessera.session import run_dir
 SEQUENCE_TOKENS = 4096
 #: Follows every document.
 END_ID = 1
+PLAIN_WORDS = ("a", "The", "SENTENCE", "theQuickBrownFoxJumpsOverTheLazyDog")
 #: Pieces of one length that are ranked together.
 RANKED_TOGETHER = 50_000
 
@@ -32,6 +33,7 @@ RANKED_TOGETHER = 50_000
 def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
     """A task that tokenises texts and cuts those of more than ``limit`` tokens."""
     def split(column: pa.Array) -> pa.Array:
+        column = pc.replace_substring_regex(column, r"([a-z])([.,]\s)", r"\1 \2")  # the same word with and without a stop
         return pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +41,16 @@ def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        encoder = WordEncoder(split, lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        merge = tokenizer.model.tokenize
+        # Words of A-Z and a-z alone need no normaliser or pattern, if this tokenizer takes them as one lower-case word.
+        simple = all(tokenizer.encode(w, add_special_tokens=False).ids == [t.id for t in merge(w.lower())] for w in PLAIN_WORDS)
+
+        def encode(words: list[str]) -> list[list[int]]:
+            plain = [simple and w.isascii() and w.isalpha() for w in words]
+            others = iter(tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+            return [[t.id for t in merge(w.lower())] if p else next(others).ids for w, p in zip(words, plain)]
+
+        encoder = WordEncoder(split, encode)
         for batch in batches:
             docs = batch.column("doc_id").to_pylist()
             at = 0
@@ -139,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_T
 
     Every document ends with ``end_id``; only documents of more than ``limit`` tokens are
     cut. The tokenizer (a file of the tokenizers library, read here, not by the tasks) must
-    treat words between spaces and line ends independently. Returns for each piece doc_id,
+    drop white space, and split there and between letters and punctuation. Returns for each piece doc_id,
     piece, start, length, ids_crc32, ids (null unless asked for), sequence_id and offset.
     Null and empty texts are a piece that holds the end id alone.
     """
