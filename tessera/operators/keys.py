@@ -1,92 +1,49 @@
 """Surrogate keys and key lookups.
 
 ``consecutive_ids`` numbers rows 1..n (plus an offset) in a total order
-without pulling all rows into one task: rows are cut into range buckets by
-boundaries sampled from the data, numbered inside each bucket with a window,
-and shifted by the row counts of the buckets before them. The result depends
-only on the order, never on how the input is partitioned.
+without pulling all rows into one task: rows are range-partitioned by the order,
+stored once with their partition, numbered inside each partition and shifted
+by the row counts of the partitions before it. The result depends only on the
+order, never on how the input is partitioned.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-SAMPLES_PER_BUCKET = 32
+from tessera.session import run_dir
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bucket_expr(key: Column, boundaries: list, key_type) -> Column:
-    """Number of boundaries that are <= key, as a balanced CASE tree."""
-    lits = [F.lit(b).cast(key_type) if not isinstance(b, Column) else b for b in boundaries]
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= lits[mid - 1], tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return tree(0, len(lits))
-
-
 def consecutive_ids(df: DataFrame, order_by: Sequence[Column | str], id_col: str,
-                    start: int | Column = 0, rows_per_bucket: int = ROWS_PER_BUCKET,
-                    max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                    start: int | Column = 0) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... following ``order_by``
     (ascending, NULLs first; pass ``c.isNull()`` before ``c`` for NULLs last).
 
     The order must be total (no two rows share all order values) for the ids
     to be deterministic. ``start`` may be an int or a one-value Column such
-    as a scalar subquery.
+    as a scalar subquery. The rows are written to the session's shared folder.
     """
     keys = [f"__k{i}" for i in range(len(order_by))]
-    tmp = df.withColumns({k: _as_col(c) for k, c in zip(keys, order_by)})
-    key_struct = F.struct(*[F.col(k) for k in keys])
-
-    n = tmp.count()
-    buckets = 1 if n == 0 else min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        bucket = F.lit(0)
-    else:
-        fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
-        sample = (tmp.select(key_struct.alias("k")).sample(False, fraction, seed=20240607)
-                  .orderBy("k").collect())
-        picks = []
-        for i in range(1, buckets):
-            b = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]["k"]
-            if not picks or b != picks[-1]:
-                picks.append(b)
-        key_type = tmp.select(key_struct.alias("k")).schema["k"].dataType
-        bound_cols = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                                 for v, f in zip(row, key_type.fields)]) for row in picks]
-        bucket = _bucket_expr(key_struct, bound_cols, key_type)
-
+    path = run_dir(df.sparkSession, "ids")
+    parts = df.withColumns({k: _as_col(c) for k, c in zip(keys, order_by)}).repartitionByRange(*keys)
+    parts.withColumn("__part", F.spark_partition_id()).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    # One row per partition; the running total is over these alone.
+    sizes = stored.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    place = F.row_number().over(Window.partitionBy("__part").orderBy(*keys))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if buckets == 1:
-        # Small input: one ordered window, no offsets needed.
-        numbered = tmp.withColumn("__rn", F.row_number().over(Window.orderBy(*[F.col(k) for k in keys])))
-        return (numbered.withColumn(id_col, (start_col + F.col("__rn")).cast("bigint"))
-                .drop("__rn", *keys))
-    tmp = tmp.withColumn("__bucket", bucket)
-    within = Window.partitionBy("__bucket").orderBy(*[F.col(k) for k in keys])
-    numbered = tmp.withColumn("__rn", F.row_number().over(within))
-    # One row per bucket; the running total over at most max_buckets rows.
-    sizes = tmp.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__size").over(
-            Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = (numbered.join(F.broadcast(offsets.select("__bucket", "__offset")), "__bucket")
-           .withColumn(id_col, (start_col + F.col("__offset") + F.col("__rn")).cast("bigint")))
-    return out.drop("__bucket", "__rn", "__offset", *keys)
+    return (stored.withColumn("__rn", place).join(offsets, "__part")
+            .withColumn(id_col, (start_col + F.col("__offset") + F.col("__rn")).cast("bigint"))
+            .drop("__part", "__rn", "__offset", *keys))
 
 
 def first_match_ids(dim: DataFrame, dim_keys: Sequence[str], id_col: str) -> DataFrame:

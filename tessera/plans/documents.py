@@ -92,8 +92,11 @@ class DocumentStore:
         return f"{self.root}/generation={self.generation}"
 
     def reset(self) -> "DocumentStore":
-        """Start a new, empty generation; earlier ones are left untouched."""
-        nxt = DocumentStore(self.spark, self.root, self.generation + 1)
+        """Start a new, empty generation after the latest one in storage; earlier ones are left untouched."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/generation=*")
+        found = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern) or []
+        latest = max([self.generation, *(int(x.getPath().getName().partition("=")[2]) for x in found)])
+        nxt = DocumentStore(self.spark, self.root, latest + 1)
         self.spark.createDataFrame([], STORE_SCHEMA).write.mode("errorifexists").partitionBy(
             "first_day", "ext").parquet(nxt.path)
         return nxt

@@ -33,9 +33,13 @@ REFERENCES = [
 ]
 
 
+#: A module without a subject still has its own number, so NULL subjects equal each other.
+NULLABLE = ("subject", "prereq_subject")
+
+
 def _semi(child: DataFrame, cols: list[str], parent: DataFrame, pcols: list[str]) -> DataFrame:
     p = parent.select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(pcols)]).distinct()
-    cond = [child[c] == p[f"__p{i}"] for i, c in enumerate(cols)]
+    cond = [child[c].eqNullSafe(p[f"__p{i}"]) if c in NULLABLE else child[c] == p[f"__p{i}"] for i, c in enumerate(cols)]
     return child.join(p, cond, "left_semi")
 
 
@@ -63,10 +67,10 @@ def check_catalog(tables: dict[str, DataFrame]) -> DataFrame:
             if child != name:
                 continue
             present = df
-            for c in cols:
+            for c in (c for c in cols if c not in NULLABLE):
                 present = present.filter(F.col(c).isNotNull())
             p = tables[parent].select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(pcols)]).distinct()
-            cond = [present[c] == p[f"__p{i}"] for i, c in enumerate(cols)]
+            cond = [present[c].eqNullSafe(p[f"__p{i}"]) for i, c in enumerate(cols)]
             orphan_rows = orphan_rows + present.join(p, cond, "left_anti").agg(F.count(F.lit(1))).scalar()
         row = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", dup_rows.alias("key_duplicates"),
@@ -94,9 +98,11 @@ def module_prerequisites_frame(modules: DataFrame, prerequisites: DataFrame, sub
     m = modules.filter(F.col("subject") == subject)
     titles = modules.select(F.col("subject").alias("prereq_subject"), F.col("number").alias("prereq_number"),
                             F.col("title").alias("prereq_title"))
-    return (m.join(prerequisites, ["subject", "number"])
-            .join(titles, ["prereq_subject", "prereq_number"])
-            .select("subject", "number", "title", "prereq_subject", "prereq_number", "prereq_title"))
+    of = prerequisites.select(F.col("subject").alias("__s"), F.col("number").alias("__n"),
+                              F.col("prereq_subject").alias("__ps"), F.col("prereq_number").alias("__pn"))
+    return (m.join(of, m["subject"].eqNullSafe(of["__s"]) & (m["number"] == of["__n"]))
+            .join(titles, F.col("__ps").eqNullSafe(F.col("prereq_subject")) & (F.col("__pn") == F.col("prereq_number")))
+            .select(m["subject"], m["number"], m["title"], "prereq_subject", "prereq_number", "prereq_title"))
 
 
 def most_expensive_author_frame(authors: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.money import decimal_avg
 from tessera.functions.text import starts_with_ci
 from tessera.operators.keys import consecutive_ids
 from tessera.operators.relational import extreme_with_ties, lowest_row_attrs
@@ -123,7 +124,7 @@ def idle_employees(spark: SparkSession, source: str, roster_size: int = ROSTER_S
     """Number of roster employees who took no order."""
     (orders,) = _tables(spark, source, "shop_orders")
     idle = roster(spark, roster_size).join(
-        orders.select(F.col("employee_id").cast("int").alias("employee_id")), "employee_id", "left_anti")
+        orders.select(F.col("employee_id").cast("int").alias("employee_id")).distinct(), "employee_id", "left_anti")
     return idle.agg(F.count(F.lit(1)).alias("idle_employees"))
 
 
@@ -162,7 +163,7 @@ def widest_reach_products(spark: SparkSession, source: str) -> DataFrame:
     pairs = lines.select("order_id", "product_id").join(orders.select("order_id", "customer_id"), "order_id")
     reach = pairs.groupBy("product_id").agg(F.count_distinct("customer_id").alias("customers"))
     tied = extreme_with_ties(reach, "customers")
-    return (tied.join(products.select("product_id", "product_name"), "product_id")
+    return (tied.join(products.select("product_id", "product_name"), "product_id", "left")
             .select("product_id", "product_name", "customers"))
 
 
@@ -213,7 +214,7 @@ def customers_without_orders(spark: SparkSession, source: str, since: str = "200
     on or after ``since``."""
     customer, orders = _tables(spark, source, "customer", "orders")
     recent = orders.filter(F.col("o_orderdate") >= F.lit(since).cast("timestamp_ntz")).select(
-        F.col("o_custkey").alias("c_custkey"))
+        F.col("o_custkey").alias("c_custkey")).distinct()
     return customer.join(recent, "c_custkey", "left_anti").select("c_custkey", "c_name")
 
 
@@ -221,7 +222,7 @@ def supplier_average_price(spark: SparkSession, source: str) -> DataFrame:
     """Mean product price per supplier name (namesakes merge)."""
     (products,) = _tables(spark, source, "shop_products")
     return products.groupBy("supplier_name").agg(
-        F.round(F.avg(F.col("price").cast("decimal(10,2)")), 2).cast("decimal(14,2)").alias("avg_price"))
+        decimal_avg(F.sum("price"), F.count("price"), 2, 14).alias("avg_price"))
 
 
 def latest_order_customer(spark: SparkSession, source: str) -> DataFrame:

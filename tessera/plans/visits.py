@@ -13,6 +13,7 @@ Query functions take ``(spark, source)`` with ``source`` a folder holding
 
 from __future__ import annotations
 
+import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,8 +244,11 @@ def normalise(clean: DataFrame) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- checks
 
-def _named(df: DataFrame, name: str, value: Column, col: str) -> DataFrame:
-    return df.agg(value.cast("bigint").alias(col)).select(F.lit(name).alias("__name"), col)
+TOTAL = "decimal(29,4)"
+
+
+def _named(df: DataFrame, name: str, value: Column, col: str, kind: str = "bigint") -> DataFrame:
+    return df.agg(value.cast(kind).alias(col)).select(F.lit(name).alias("__name"), col)
 
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
@@ -282,12 +286,12 @@ def reconcile_sums_frame(clean: DataFrame, tables: dict[str, DataFrame], toleran
         return F.coalesce(F.sum(F.coalesce(F.col(c), F.lit(0).cast(MONEY))), F.lit(0)).cast("decimal(29,4)")
 
     stored = clean.filter(reject_reason(clean).isNull())
-    expected = _stack([_named(stored, "food", total("food_bill"), "expected"),
-                       _named(stored, "alcohol", total("alcohol_bill"), "expected"),
-                       _named(stored, "tip", total("tip_amount"), "expected")])
-    actual = _stack([_named(tables["billing"], "food", total("food_bill"), "actual"),
-                     _named(tables["alcohol_billing"], "alcohol", total("alcohol_bill"), "actual"),
-                     _named(tables["billing"], "tip", total("tip_amount"), "actual")])
+    expected = _stack([_named(stored, "food", total("food_bill"), "expected", TOTAL),
+                       _named(stored, "alcohol", total("alcohol_bill"), "expected", TOTAL),
+                       _named(stored, "tip", total("tip_amount"), "expected", TOTAL)])
+    actual = _stack([_named(tables["billing"], "food", total("food_bill"), "actual", TOTAL),
+                     _named(tables["alcohol_billing"], "alcohol", total("alcohol_bill"), "actual", TOTAL),
+                     _named(tables["billing"], "tip", total("tip_amount"), "actual", TOTAL)])
     return (expected.join(actual, "__name")
             .select(F.col("__name").alias("check"), F.col("expected").cast("decimal(29,4)"),
                     F.col("actual").cast("decimal(29,4)"),
@@ -472,20 +476,29 @@ def load_clean(spark: SparkSession, source: str, out: str | None = None) -> tupl
     return raw, clean
 
 
-def visit_log_load_job(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
-    """Whole load: clean, normalise, write the eight tables and the rejects,
-    register them, reconcile (failing on any mismatch) and return the stored
-    visits with their food and alcohol bills."""
+def load_visits(spark: SparkSession, raw: DataFrame, out: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Whole load: clean, normalise, write the eight tables and the rejects to
+    a new folder under ``out``, reconcile (failing on any mismatch, which leaves
+    the tables of the last load in place) and register them. Returns the
+    cleaned log and the tables."""
     from tessera.sources.catalog import replace_tables
+    out = f"{out}/load-{uuid.uuid4().hex}"
     clean = write_and_read(clean_visits(raw), f"{out}/clean")
     tables = write_tables(normalise(clean), out)
-    replace_tables(spark, {f"visits_{n}": f"{out}/{n}" for n in TABLES},
-                   drop_order=[f"visits_{n}" for n in reversed(TABLES)])
     checks = reconcile_counts_frame(clean, tables).select("check", "ok").unionByName(
         reconcile_sums_frame(clean, tables).select("check", "ok"))
     failed = checks.filter(~F.col("ok")).select("check").collect()
     if failed:
         raise RuntimeError(f"visit load does not reconcile: {[r['check'] for r in failed]}")
+    replace_tables(spark, {f"visits_{n}": f"{out}/{n}" for n in TABLES},
+                   drop_order=[f"visits_{n}" for n in reversed(TABLES)])
+    return clean, tables
+
+
+def visit_log_load_job(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Load the log as ``load_visits`` does and return the stored visits with
+    their food and alcohol bills."""
+    _, tables = load_visits(spark, raw, out)
     return (tables["visit"]
             .join(tables["billing"].select(F.col("billing_id").alias("visit_id"), "food_bill"), "visit_id")
             .join(tables["alcohol_billing"].withColumnRenamed("billing_id", "visit_id"), "visit_id", "left")
@@ -577,11 +590,7 @@ def reconcile_sums(spark: SparkSession, source: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, source: str) -> DataFrame:
     raw = read_table(spark, source, "visit_log")
-    out = run_dir(spark, "table_counts")
-    visit_log_load_job(spark, raw, out)
-    clean = spark.read.parquet(f"{out}/clean")
-    tables = {n: spark.read.parquet(f"{out}/{n}") for n in TABLES + ["rejected"]}
-    return table_counts_frame(clean, tables)
+    return table_counts_frame(*load_visits(spark, raw, run_dir(spark, "table_counts")))
 
 
 def check_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ by both systems yields two dimension rows.
 
 from __future__ import annotations
 
+import uuid
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -483,6 +484,7 @@ def warehouse_load_job(spark: SparkSession, source: str, out: str, as_of: str =
     """Whole load: build and write every star table (facts partitioned by
     year), register them, and return the row count of each table."""
     from tessera.sources.catalog import replace_tables
+    out = f"{out}/load-{uuid.uuid4().hex}"
     s = star(spark, source, as_of=as_of, calendar=calendar)
     written: dict[str, DataFrame] = {}
     for name in ["dim_location", "dim_customer", "dim_product", "dim_time"]:

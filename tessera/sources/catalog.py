@@ -21,6 +21,8 @@ def create_tables(spark: SparkSession, locations: Mapping[str, str]) -> None:
     """Register each Parquet folder under its table name."""
     for name, path in locations.items():
         spark.catalog.createTable(name, path=path, source="parquet")
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
 
 
 def replace_tables(spark: SparkSession, locations: Mapping[str, str],

@@ -42,30 +42,28 @@ class IntakeState:
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.out = out.rstrip("/")
+        # An empty batch of each table, written once, so that every later read must succeed.
+        none = spark.createDataFrame([], STORE_SCHEMA).drop("first_day", "ext")
+        none.write.mode("ignore").parquet(f"{self.out}/store/batch_id=-1/first_day=none/ext=none")
+        spark.createDataFrame([], _OUTCOME_SCHEMA).drop("batch_id").write.mode("ignore").parquet(f"{self.out}/outcomes/batch_id=-1")
 
-    def _read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(schema).option("basePath", f"{self.out}/{name}").parquet(
-                f"{self.out}/{name}")
-        except Exception:  # nothing written yet
-            return None
+    def _read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        df = self.spark.read.schema(schema).option("basePath", f"{self.out}/{name}").parquet(f"{self.out}/{name}")
         return df if before is None else df.filter(F.col("batch_id") < before)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = drop_replays(batch.select(*[f.name for f in INTAKE_SCHEMA.fields]))
         earlier = self._read("outcomes", _OUTCOME_SCHEMA, batch_id)
-        if earlier is not None:
-            rows = rows.join(earlier.select("path"), "path", "left_anti")
+        rows = rows.join(earlier.select("path"), "path", "left_anti")
         fields = with_fields(rows).withColumn("run_hour", F.date_trunc("hour", "modified_at"))
         decided = choose_targets(fields, ["run_hour", "file_name", "path"])
         stored_before = self._read("store", _STORED_SCHEMA, batch_id)
-        if stored_before is not None:
-            taken = (stored_before.select(F.concat_ws("/", "first_day", "ext", "customer").alias("__t"))
-                     .distinct().withColumn("__taken", F.lit(True)))
-            decided = (decided.join(taken, decided["target"] == taken["__t"], "left")
-                       .withColumn("outcome", F.when((F.col("outcome") == "stored") & F.col("__taken").isNotNull(),
-                                                     "duplicate_target").otherwise(F.col("outcome")))
-                       .drop("__t", "__taken"))
+        taken = (stored_before.select(F.concat_ws("/", "first_day", "ext", "customer").alias("__t"))
+                 .distinct().withColumn("__taken", F.lit(True)))
+        decided = (decided.join(taken, decided["target"] == taken["__t"], "left")
+                   .withColumn("outcome", F.when((F.col("outcome") == "stored") & F.col("__taken").isNotNull(),
+                                                 "duplicate_target").otherwise(F.col("outcome")))
+                   .drop("__t", "__taken"))
         suffix = f"batch_id={batch_id}"
         (decided.filter(F.col("outcome") == "stored").select(*[f.name for f in STORE_SCHEMA.fields])
          .hint("rebalance", "first_day", "ext").write.mode("overwrite").partitionBy("first_day", "ext").parquet(f"{self.out}/store/{suffix}"))
@@ -80,10 +78,7 @@ class IntakeState:
         audit_frame(outcomes, rows, stored).write.mode("overwrite").parquet(f"{self.out}/audit/{suffix}")
 
     def outcomes(self) -> DataFrame:
-        df = self._read("outcomes", _OUTCOME_SCHEMA)
-        if df is None:
-            return self.spark.createDataFrame([], "path string, outcome string, target string")
-        return df.select("path", "outcome", "target")
+        return self._read("outcomes", _OUTCOME_SCHEMA).select("path", "outcome", "target")
 
     def stored(self) -> DataFrame:
         return self._read("store", _STORED_SCHEMA)

@@ -7,11 +7,12 @@ from tessera.operators.members import get_or_create
 
 
 def test_consecutive_ids_do_not_depend_on_partitioning(spark):
-    rows = [(i, f"k{random.Random(i).randint(0, 40):02d}") for i in range(500)]
+    # half of the rows share one value, some have none
+    rows = [(i, "k10" if i % 2 else f"k{random.Random(i).randint(0, 40):02d}" if i % 5 else None) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, grp string")
-    expected = {r[0]: n + 1 for n, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
-    for parts, per_bucket in [(1, 10_000), (7, 37), (13, 5)]:
-        got = consecutive_ids(df.repartition(parts), ["grp", "id"], "rid", start=100, rows_per_bucket=per_bucket)
+    expected = {r[0]: n + 1 for n, r in enumerate(sorted(rows, key=lambda r: (r[1] or "", r[0])))}
+    for parts in (1, 7, 200):
+        got = consecutive_ids(df.repartition(parts), ["grp", "id"], "rid", start=100)
         ids = {r["id"]: r["rid"] for r in got.collect()}
         assert ids == {k: v + 100 for k, v in expected.items()}
 
