@@ -165,3 +165,12 @@ def store_documents(spark: SparkSession, source: str) -> DataFrame:
 def document_audit(spark: SparkSession, source: str) -> DataFrame:
     intake, store, outcomes = _stored_run(spark, source)
     return audit_frame(outcomes, intake, store.read())
+
+
+def intake_audit_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Documents of each outcome that are in the store with their source's
+    size (successes), and all others (failures)."""
+    intake, store, outcomes = _stored_run(spark, source)
+    good = audit_frame(outcomes, intake, store.read()).filter("ok").select("path", F.lit(1).alias("good"))
+    return outcomes.join(good, "path", "left").groupBy("outcome").agg(
+        F.count("good").alias("successes"), F.count_if(F.col("good").isNull()).alias("failures"))

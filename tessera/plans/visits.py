@@ -204,9 +204,10 @@ def resolve_visits(clean: DataFrame, lookups: dict[str, DataFrame], customers: D
 
 
 def rejected_visits(clean: DataFrame) -> DataFrame:
-    """Cleaned rows that cannot be stored, with the first missing field."""
+    """Cleaned rows that cannot be stored, with the first missing field and
+    their values as they are."""
     return (clean.withColumn("reason", reject_reason(clean)).filter(F.col("reason").isNotNull())
-            .select("visit_id", "reason"))
+            .select("visit_id", "reason", *[c for c in clean.columns if c != "visit_id"]))
 
 
 def facts_of(resolved: DataFrame) -> DataFrame:
@@ -593,6 +594,13 @@ def table_counts(spark: SparkSession, source: str) -> DataFrame:
     return table_counts_frame(*load_visits(spark, raw, run_dir(spark, "table_counts")))
 
 
+def visit_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """The reject table of the visit load, to check and repair visits from."""
+    out = run_dir(spark, "visit_rejects")
+    _, clean = load_clean(spark, source, out)
+    return write_and_read(rejected_visits(clean), f"{out}/rejected")
+
+
 def check_rows(spark: SparkSession, source: str) -> DataFrame:
     raw = read_table(spark, source, "visit_log")
     return check_rows_frame(raw, clean_visits(raw))

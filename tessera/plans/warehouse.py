@@ -388,6 +388,15 @@ def sales_rejects(spark: SparkSession, source: str) -> DataFrame:
     return dw(spark, source).sales_rejects
 
 
+def sales_load_by_source(spark: SparkSession, source: str) -> DataFrame:
+    """Rows extracted, stored as facts and rejected, for each source system."""
+    counts = dw(spark, source).resolved.groupBy("source_system").agg(
+        F.count("*").alias("extract_rows"), F.count_if(F.col("reason").isNull()).alias("fact_rows"),
+        F.count_if(F.col("reason").isNotNull()).alias("reject_rows"))
+    systems = spark.range(1).select(F.explode(F.array(F.lit("FILM"), F.lit("MUSIC"))).alias("source_system"))
+    return systems.join(counts, "source_system", "left").na.fill(0)
+
+
 def time_agg_facts(spark: SparkSession, source: str) -> DataFrame:
     return dw(spark, source).time_agg_facts
 
