@@ -25,11 +25,19 @@ from tessera.session import run_dir
 SEQUENCE_TOKENS = 4096
 #: Follows every document.
 END_ID = 1
-PLAIN_WORDS = ("a", "The", "SENTENCE", "theQuickBrownFoxJumpsOverTheLazyDog")
+PLAIN_WORDS = ("a", "The", "SENTENCE", "theQuickBrownFoxJumpsOverTheLazyDog", "àçÉîñÖßÿ")
 #: Pieces of one length that are ranked together.
 RANKED_TOGETHER = 50_000
 
 
+def letter_forms(tokenizer) -> dict[int, str]:
+    """What the tokenizer's normaliser and pre-tokenizer make of each letter below U+0100."""
+    letters = [chr(k) for k in range(256) if chr(k).isalpha()]
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        return {}
+    return {ord(c): "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))) for c in letters}
+
+
 def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
     """A task that tokenises texts and cuts those of more than ``limit`` tokens."""
     def split(column: pa.Array) -> pa.Array:
@@ -42,13 +50,14 @@ def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         merge = tokenizer.model.tokenize
-        # Words of A-Z and a-z alone need no normaliser or pattern, if this tokenizer takes them as one lower-case word.
-        simple = all(tokenizer.encode(w, add_special_tokens=False).ids == [t.id for t in merge(w.lower())] for w in PLAIN_WORDS)
+        # Words of Latin letters alone are normalised letter by letter, if this tokenizer takes them so.
+        letters = letter_forms(tokenizer)
+        simple = all(tokenizer.encode(w, add_special_tokens=False).ids == [t.id for t in merge(w.translate(letters))] for w in PLAIN_WORDS)
 
         def encode(words: list[str]) -> list[list[int]]:
-            plain = [simple and w.isascii() and w.isalpha() for w in words]
+            plain = [simple and w.isalpha() and max(w) < "\u0100" for w in words]
             others = iter(tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-            return [[t.id for t in merge(w.lower())] if p else next(others).ids for w, p in zip(words, plain)]
+            return [[t.id for t in merge(w.translate(letters))] if p else next(others).ids for w, p in zip(words, plain)]
 
         encoder = WordEncoder(split, encode)
         for batch in batches:
