@@ -41,7 +41,7 @@ def letter_forms(tokenizer) -> dict[int, str]:
 def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
     """A task that tokenises texts and cuts those of more than ``limit`` tokens."""
     def split(column: pa.Array) -> pa.Array:
-        column = pc.replace_substring_regex(column, r"([a-z])([.,]\s)", r"\1 \2")  # the same word with and without a stop
+        column = pc.replace_substring_regex(column, r"(\pL)([!-&(-/:-@\[-^{-~]+\s)", r"\1 \2")  # the same word with and without a stop
         return pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +55,7 @@ def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
         simple = all(tokenizer.encode(w, add_special_tokens=False).ids == [t.id for t in merge(w.translate(letters))] for w in PLAIN_WORDS)
 
         def encode(words: list[str]) -> list[list[int]]:
-            plain = [simple and w.isalpha() and max(w) < "\u0100" for w in words]
+            plain = [simple and w.isalpha() and (w.isascii() or max(w) < "\u0100") for w in words]
             others = iter(tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
             return [[t.id for t in merge(w.translate(letters))] if p else next(others).ids for w, p in zip(words, plain)]
 

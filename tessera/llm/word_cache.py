@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from tessera.llm.arrow_text import flat_text, steps
 
-#: Words whose ids a task keeps; it starts anew beyond that, which costs time but changes nothing.
-CACHED_WORDS = 250_000
+#: Words after which a task begins a new cache. It keeps the one before too, so only words unused for that long are encoded again.
+CACHED_WORDS = 200_000
 #: Words that are encoded at once; the library's result for a word takes about a thousand times its ids.
 ENCODED_AT_ONCE = 10_000
 #: Text that is split at once.
@@ -28,7 +28,7 @@ class WordEncoder:
     """
 
     def __init__(self, split: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], list[list[int]]], flags: bool = False):
-        self.split, self.encode, self.flags, self.known = split, encode, flags, {}
+        self.split, self.encode, self.flags, self.known, self.older = split, encode, flags, {}, {}
 
     def __call__(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids, offsets and flags (those that all words have) of a few texts at a time, in order; null counts as empty."""
@@ -36,10 +36,13 @@ class WordEncoder:
         for first, end in steps(flat_text(column)[1], SPLIT_BYTES):
             lists = self.split(column.slice(first, end - first))
             words = lists.flatten().dictionary_encode()
-            distinct = words.dictionary.to_pylist()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             if len(self.known) > CACHED_WORDS:
-                self.known = {}
+                self.known, self.older = {}, self.known
             new = [w for w in distinct if w not in self.known]
+            if self.older:
+                self.known.update((w, self.older[w]) for w in new if w in self.older)
+                new = [w for w in new if w not in self.known]
             for at in range(0, len(new), ENCODED_AT_ONCE):
                 part = new[at:at + ENCODED_AT_ONCE]
                 self.known.update(zip(part, self.encode(part)))

@@ -69,6 +69,16 @@ def test_packing_is_gapless_and_tight(spark):
     assert len(plan({}, 64)) == 0
 
 
+def test_packed_ids_are_those_of_the_whole_text(spark):
+    from tokenizers import Tokenizer
+
+    file = f"{TOKENIZERS}/word_bpe_49k.json"
+    texts = ["Leaié, mot.### end.", "don't stop_it! it's (a) b) \u65e5\u672c\u3002 x", "e\u0301, a.\nb?! c\u00a0d,\te", "$5.00, 1,000. a$ b` c' d_ e- f^ g~ h", "WORD!!\n\nword&&& \u00c0\u00c7..."]
+    got = {r["doc_id"]: r["ids"] for r in pack_documents(docs(spark, *texts), file, with_ids=True).collect()}
+    whole = Tokenizer.from_file(file)
+    assert got == {i: [*whole.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_quality_agrees_with_held_out_labels(spark, data_root):
     tables = f"{data_root}/sf0.1"
     scores = quality_scores(spark.read.parquet(f"{tables}/documents.parquet"))
