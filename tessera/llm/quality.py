@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.arrow_text import SubstringHashes, flat_text, steps, word_spans
+from tessera.llm.arrow_text import SubstringHashes, flat_text, mix, steps, word_spans
 from tessera.session import run_dir
 
 ABSTAIN, GOOD, BAD = 0, 1, 2
@@ -27,13 +27,15 @@ HEURISTICS = {
     "words with symbols": (0.06, 0.25),  # share of words that hold such a byte
     "few letters": (0.08, 0.12),  # share of bytes other than letters, digits and white space
     "capitals": (0.15, 0.50),  # share of A-Z among a-z and A-Z
-    "few different words": (0.60, 0.80),  # share of words seen before, among the first 200
     "no sentences": (0.0, 0.50),  # 1 less sentence ends for each 60 words, 0 at least
+    "few different words": (0.60, 0.80),  # share of words seen before in a window: good by the worst window, bad by the mean of all
 }
 #: Buckets of hashed features, and the size of the training sample for each class.
 BUCKETS = 4096
 SAMPLE = 1000
 MIN_WORDS = 8
+#: Words of a window in which repeated words count; a shorter text is one window.
+WINDOW = 200
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -43,8 +45,42 @@ _LETTER = _PLAIN.copy()
 _PLAIN[[*b".,;:'\"?-()"]] = True
 
 
+def repeated_shares(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and largest share of words seen before in the same window, over all windows of each text.
+
+    ``words`` are the hashed words of all texts, which ``bounds`` parts. A window starts at every word
+    that has enough words after it.
+    """
+    count = np.diff(bounds)
+    if not len(words):
+        return np.zeros(len(count)), np.zeros(len(count))
+    text = np.repeat(np.arange(len(count)), count)
+    place = np.arange(len(words))
+    keys = mix(words + text.astype(np.uint64))
+    order = np.argsort(keys, kind="stable")
+    same = keys[order[1:]] == keys[order[:-1]]
+    before = bounds[text] - 1  # the place of the same word before, or just before the text
+    before[order[1:][same]] = order[:-1][same]
+    # A word is new to the windows that start after the same word before it.
+    first = np.maximum(before + 1, place - WINDOW + 1)
+    last = np.minimum(place, np.maximum(bounds[text], bounds[text + 1] - WINDOW))
+    some = first <= last
+    new = np.cumsum(np.bincount(first[some], minlength=len(words) + 1) - np.bincount(last[some] + 1, minlength=len(words) + 1))[:-1]
+    share = 1 - new / np.minimum(WINDOW, count)[text]
+    windows = np.maximum(1, count - WINDOW + 1)
+    share[place - bounds[text] >= windows[text]] = 0
+    filled = count > 0
+    mean, worst = np.zeros(len(count)), np.zeros(len(count))
+    mean[filled] = np.add.reduceat(share, bounds[:-1][filled]) / windows[filled]
+    worst[filled] = np.maximum.reduceat(share, bounds[:-1][filled])
+    return mean, worst
+
+
 def measures(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The heuristics' measures of each text (a row each), and its number of words."""
+    """The heuristics' measures of each text (a row each), and its number of words.
+
+    The last heuristic has two measures: the mean of all windows, then the worst one.
+    """
     starts, ends = word_spans(data, offsets, ~_SPACE)
     words = SubstringHashes(data, lower=True).of(starts, ends)
     bounds = np.searchsorted(starts, offsets)
@@ -59,12 +95,10 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     lower = per_text((data >= 97) & (data <= 122), offsets)
     stops = per_text(np.isin(data[ends - 1], list(b".!?")), bounds)
     symbols = np.append(0, np.cumsum(~_PLAIN[data]))
-    head = [words[a:min(b, a + 200)] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-    seen = np.array([1 - len(np.unique(x)) / max(1, len(x)) for x in head])
     size = np.maximum(1, np.diff(offsets))
     return np.stack([per_text(again, bounds) / np.maximum(1, count), per_text(~_PLAIN[data], offsets) / size,
                      per_text(symbols[ends] > symbols[starts], bounds) / np.maximum(1, count), per_text(~_LETTER[data], offsets) / size,
-                     upper / np.maximum(1, upper + lower), seen, np.maximum(0, 1 - stops * 60 / np.maximum(1, count))], 1), count
+                     upper / np.maximum(1, upper + lower), np.maximum(0, 1 - stops * 60 / np.maximum(1, count)), *repeated_shares(words, bounds)], 1), count
 
 
 def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +108,8 @@ def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = flat_text(batch.column("text"))
         for a, b in steps(offsets):
             found, words = measures(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            votes = np.where(found <= low, GOOD, np.where(found >= high, BAD, ABSTAIN))
+            worst = np.delete(found, -2, 1)
+            votes = np.where(worst <= low, GOOD, np.where(found[:, :-1] >= high, BAD, ABSTAIN))
             votes[words < MIN_WORDS] = ABSTAIN
             yield pa.record_batch([batch.column("doc_id").slice(a, b - a), pa.array(votes @ 3 ** np.arange(len(low)))], ["doc_id", "votes"])
 
@@ -121,7 +156,8 @@ def train(x: np.ndarray, good: np.ndarray, turns: int = 300) -> np.ndarray:
 
     All triples together and all measures together weigh alike at the start.
     """
-    parts = np.repeat([BUCKETS, len(HEURISTICS)], [BUCKETS, len(HEURISTICS)])
+    kinds = [BUCKETS, x.shape[1] - BUCKETS]
+    parts = np.repeat(kinds, kinds)
     scale = (x.std(0) + 1e-3 * x[:, :BUCKETS].std(0).max() + 1e-9) * np.sqrt(parts, dtype=np.float32)
     middle = x.mean(0)
     z = (x - middle) / scale

@@ -3,12 +3,13 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm.licences import find_licences
 from tessera.llm.packing import pack_documents, plan
 from tessera.llm.piece_tokens import decode_texts, encode_texts
-from tessera.llm.quality import quality_scores
+from tessera.llm.quality import quality_scores, repeated_shares
 from tessera.llm.secrets import BASE_RULES, Rule, SecretLedger, find_secrets, mask_secrets
 from tessera.llm.threads import conversations, read_turns
 
@@ -87,3 +88,24 @@ def test_quality_agrees_with_held_out_labels(spark, data_root):
     count = {(r["label"], r["kept"]): r["count"] for r in rows}
     assert count.get((1, False), 0) <= 0.01 * count[1, True]
     assert count.get((0, True), 0) <= 0.05 * count[0, False]
+
+
+def test_repeated_words_count_in_every_window():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 60, n).astype(np.uint64) for n in (0, 1, 199, 200, 201, 0, 900, 0)]
+    mean, worst = repeated_shares(np.concatenate(texts), np.append(0, np.cumsum([len(t) for t in texts])))
+    for k, text in enumerate(texts):
+        shares = [1 - len(set(text[a:a + 200].tolist())) / max(1, min(200, len(text))) for a in range(max(1, len(text) - 199))] if len(text) else [0]
+        assert np.allclose((mean[k], worst[k]), (np.mean(shares), max(shares)))
+
+
+def test_quality_judges_long_texts_by_all_their_parts(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("quality = 1")
+    clean = [r["text"].split() for r in rows.join(labels, "doc_id").where("length(text) > 12000").orderBy("doc_id").limit(5).collect()]
+    # Made up for the test: clean texts that get stuck in a loop, and clean texts after a looped start.
+    stuck = [" ".join(w[:300] + w[300:330] * 40) for w in clean]
+    late = [" ".join(w[:30] * 8 + w[30:1500]) for w in clean]
+    made = spark.createDataFrame([(-1 - k, t) for k, t in enumerate(stuck + late)], "doc_id long, text string")
+    got = {r["doc_id"]: r["quality"] >= 0.5 for r in quality_scores(rows.union(made)).where("doc_id < 0").collect()}
+    assert [got[-1 - k] for k in range(10)] == [False] * 5 + [True] * 5
