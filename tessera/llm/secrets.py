@@ -37,6 +37,15 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: What may stand between the lines of a key: white space, quotes and the like, also line breaks written as \\n.
+_GAP = r"(?:\\[nrt]|[^A-Za-z0-9=]){0,80}+"
+#: The rest of a private key after its first line: all up to its last line. Where that is missing, all lines of 32 or
+#: more base64 characters, with the headers of an encrypted key before and one shorter line after them.
+#: Possessive throughout, so long keys neither backtrack nor fill the stack.
+_KEY_BODY = (r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]{0,40}PRIVATE KEY-----"
+             rf"|(?:(?:\\[nrt]|\s)*+(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+(?:{_GAP}[A-Za-z0-9+/=]{{32,}}+)++"
+             rf"(?:{_GAP}[A-Za-z0-9+/]++(?:=++|(?=[\x20\t]*+(?:[\r\n\"'\\]|\z))))?+)?+")
+
 #: In the order that breaks ties between findings with one start.
 BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -44,7 +53,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----" + _KEY_BODY, version=2),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )

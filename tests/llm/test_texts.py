@@ -34,6 +34,30 @@ def test_secrets_are_found_once_for_each_content(spark, tmp_path):
     assert mask_secrets(rows, str(tmp_path)).where("doc_id = 0").first()["text"] == "é <assign> secret=token : abcdefg"
 
 
+def test_private_keys_are_masked_whole(spark, tmp_path):
+    # Made up for the test: random characters, no real keys.
+    rng = random.Random(2)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=64)) for _ in range(25)] + ["Zm9vYmFy/w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF0123\n"
+    whole = "\n".join([begin, *lines, end])
+    texts = {
+        f"a {whole} b\n{whole}\nc": "a <private_key> b\n<private_key>\nc",
+        "\n".join([begin, headers, *lines, end, "b"]): "<private_key>\nb",
+        "\n".join([begin, headers, *lines, "The text goes on."]): "<private_key>\nThe text goes on.",
+        "\n".join([begin, *lines[:3], "The text goes on."]): "<private_key>\nThe text goes on.",
+        "\r\n".join([begin, *lines[:3], lines[3][:20]]): "<private_key>",
+        "\n".join([begin, *lines[:3], "-----BEGIN CERTIFICATE-----"]): "<private_key>\n-----BEGIN CERTIFICATE-----",
+        '{"key": "' + "\\n".join([begin, *lines, end]) + '\\n"}': '{"key": "<private_key>\\n"}',
+        '{"key": "' + "\\n".join([begin, *lines]) + '", "b": 1}': '{"key": "<private_key>", "b": 1}',
+        f"The line {begin} starts a key.": "The line <private_key> starts a key.",
+        "\n".join([begin, *lines[:25] * 4000, end]): "<private_key>",
+        "\n".join([begin, *lines[:25] * 4000]): "<private_key>",
+    }
+    got = {r["doc_id"]: r["text"] for r in mask_secrets(docs(spark, *texts), str(tmp_path)).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_licence_phrases_and_their_places(spark):
     rows = docs(spark, "x Under the MIT-license, under the mit license", "Apache License, Version 2", "mit license", None, "cc by nc cc by nc")
     got = {r["doc_id"]: (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) for r in find_licences(rows).collect()}
