@@ -14,7 +14,9 @@ steps, each of which keeps every linked pair together:
    gives n rows.
 4. The sets around one such centre are compared by short signatures. A set
    close to an earlier one stands aside; all others become centres themselves.
-   By the triangle inequality, linked sets stay in one neighbourhood.
+   By the triangle inequality, linked sets stay in one neighbourhood. Many sets
+   around one centre are dealt into blocks: each finds centres of its own, which
+   then meet the sets of all blocks.
 5. Within a neighbourhood, whole sets are intersected by block matrix products.
 
 Copies of one set are a single node throughout, whatever their number.
@@ -44,8 +46,9 @@ SIGNATURE_BYTES = 256
 ASIDE, NEAR = 0.80, 0.45
 #: What it costs to compare two members of a list, in rows of the index.
 COMPARE_COST = 16
-#: Shingles of one block; a neighbourhood of more is compared block by block.
+#: Shingles and sets of one block, about; more are compared block by block.
 BLOCK_SHINGLES = 1_500_000
+BLOCK_SETS = 4096
 
 _WORD = np.ones(256, bool)
 _WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -225,11 +228,28 @@ def alike(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
     return ((signatures == one) & (one > 0)).sum(1) / np.maximum(filled, 1)
 
 
+def marks_of(table: pa.Table) -> np.ndarray:
+    """The signatures of a table, a row each."""
+    return np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE_BYTES)
+
+
+def tie(nodes: np.ndarray, root: np.ndarray, one: int, near: np.ndarray) -> list[tuple[int, int]]:
+    """Ties that bring ``near`` together with ``one``, a single one for all that share a root."""
+    others = np.unique(root[near])
+    others = others[others != root[one]]
+    ties = [(nodes[root[one]], nodes[other]) for other in others]
+    if ties:
+        root[np.isin(root, others)] = root[one]
+    return ties
+
+
 def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties within each centre's members, at most one or two for each member."""
-    for table in sorted_groups(batches, "centre"):
-        nodes = table.column("node").to_numpy()
-        marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE_BYTES)
+    """Ties (a, b) within each cell, at most one or two for each member.
+
+    Where the cell is only one block of its centre's members, those that didn't stand aside follow, as ``a`` with ``centre``.
+    """
+    for table in sorted_groups(batches, "cell"):
+        nodes, marks = table.column("node").to_numpy(), marks_of(table)
         root = np.arange(len(nodes))
         aside = np.zeros(len(nodes), bool)
         ties = []
@@ -237,17 +257,67 @@ def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if aside[k] or k == len(nodes) - 1:
                 continue
             score = alike(marks[k + 1:], marks[k])
-            near = k + 1 + np.flatnonzero(score >= NEAR)
+            ties += tie(nodes, root, k, k + 1 + np.flatnonzero(score >= NEAR))
             aside[k + 1:] |= score >= ASIDE
-            for other in np.unique(root[near]):
-                if other != root[k]:
-                    ties.append((nodes[root[k]], nodes[other]))
-                    root[root == other] = root[k]
+        if ties:
+            a, b = np.array(ties, np.int64).T
+            yield pa.record_batch([a, b, pa.nulls(len(a), pa.int64())], ["a", "b", "centre"])
+        part = ~aside & (table.column("blocks").to_numpy() > 1)
+        if part.any():
+            yield pa.record_batch([nodes[part], nodes[part], table.column("centre").to_numpy()[part]], ["a", "b", "centre"])
+
+
+def meet_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ties between the centres (``leads``) and the other sets of each cell."""
+    for table in sorted_groups(batches, "cell"):
+        nodes, marks = table.column("node").to_numpy(), marks_of(table)
+        leads = table.column("leads").to_numpy(zero_copy_only=False).astype(bool)
+        root = np.arange(len(nodes))
+        members = np.flatnonzero(~leads)
+        others, ties = marks[members], []
+        for k in np.flatnonzero(leads):
+            ties += tie(nodes, root, k, members[alike(others, marks[k]) >= NEAR])
         if ties:
             a, b = np.array(ties, np.int64).T
             yield pa.record_batch([a, b], ["a", "b"])
 
 
+def member_blocks(ties: DataFrame, signatures: DataFrame, most: int) -> DataFrame:
+    """``ties`` (node, centre) with their signature, in cells of about ``most`` members of one centre."""
+    blocks = ties.groupBy("centre").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks")).where("blocks > 1")
+    around = ties.join(signatures, "node").join(F.broadcast(blocks), "centre", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    around = around.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    return around.withColumn("cell", F.xxhash64("centre", "block"))
+
+
+def centre_blocks(around: DataFrame, found: DataFrame, most: int) -> DataFrame:
+    """Cells in which about ``most`` of the centres ``found`` (node, centre) meet one block of ``around``; together all meet all."""
+    parts = found.groupBy("centre").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
+    around = around.where("blocks > 1").join(F.broadcast(parts), "centre")
+    leads = around.join(found, ["node", "centre"], "left_semi").withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int"))
+    leads = leads.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = around.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cell = F.xxhash64("centre", "block", "part").alias("cell")
+    return leads.select(cell, "node", "signature", F.lit(True).alias("leads")).union(members.select(cell, "node", "signature", F.lit(False)))
+
+
+def close_ties(ties: DataFrame, signatures: DataFrame, folder: str, most: int = BLOCK_SETS) -> DataFrame:
+    """Ties (a, b) that keep linked sets together, for sets (node) around each centre.
+
+    No task holds more than about ``most`` sets and as many centres at once.
+    """
+    around = member_blocks(ties, signatures, most)
+    around.repartition("cell").sortWithinPartitions("cell", "node") \
+        .mapInArrow(neighbourhoods, "a long, b long, centre long").write.parquet(f"{folder}/near")
+    near = ties.sparkSession.read.parquet(f"{folder}/near")
+    found = near.where("centre is not null").select(F.col("a").alias("node"), "centre")
+    near = near.where("centre is null").select("a", "b")
+    if found.isEmpty():
+        return near
+    cells = centre_blocks(around, found, most).repartition("cell").sortWithinPartitions("cell", "node")
+    return near.union(cells.mapInArrow(meet_centres, "a long, b long"))
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Intersection sizes of all sets of two blocks, by matrix products over slices of their common shingles."""
     shingles, place = np.unique(np.concatenate(left + right), return_inverse=True)
@@ -277,24 +347,26 @@ def exact_links(percent: int):
             left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
             shared = overlaps([sets[i] for i in left], [sets[i] for i in right])
             size = np.array([len(x) for x in sets], np.float64)
-            link = 100 * shared >= percent * (size[left][:, None] + size[right][None] - shared)
-            link &= nodes[left][:, None] != nodes[right][None]
             partners = np.zeros(len(nodes), np.int64)
-            partners[left] = link @ copies[right]
-            if side.max() < 2:
-                partners[right] = link.T @ copies[left]
             root = np.arange(len(nodes))
-            for i, row in zip(left.tolist(), link):
-                if row.any():
-                    met = np.unique(root[np.append(right[row], i)])
-                    root[np.isin(root, met)] = met[0]
+            for start in range(0, len(left), 256):
+                rows, both = left[start:start + 256], shared[start:start + 256].astype(np.float64)
+                link = 100 * both >= percent * (size[rows][:, None] + size[right][None] - both)
+                link &= nodes[rows][:, None] != nodes[right][None]
+                partners[rows] += link @ copies[right]
+                if side.max() < 2:
+                    partners[right] += link.T @ copies[rows]
+                for i, row in zip(rows.tolist(), link):
+                    if row.any():
+                        met = np.unique(root[np.append(right[row], i)])
+                        root[np.isin(root, met)] = met[0]
             linked = partners > 0
             if linked.any():
                 yield pa.record_batch([nodes[linked], nodes[root[linked]], partners[linked]], ["a", "b", "partners"])
     return run
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 75, most: int = BLOCK_SETS) -> DataFrame:
     """Link texts whose 5-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` has a unique ``doc_id`` (long) and ``text``; other columns are ignored.
@@ -302,6 +374,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     each document: doc_id, n_shingles, component_id (the smallest doc_id reachable
     by links) and n_links (documents linked to it). Null texts and texts without
     words have no shingles and no links; fewer than five words are one shingle.
+    A task compares about ``most`` sets at once with as many others.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
@@ -322,12 +395,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     sets = texts.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.count("*").alias("copies"), F.max("size").alias("size"))
-    around = (ties.join(sets.select("node", "signature"), "node")
-              .repartition("centre").sortWithinPartitions("centre", "node"))
-    groups = components(around.mapInArrow(neighbourhoods, "a long, b long"), f"{folder}/neighbourhoods")
+    groups = components(close_ties(ties, sets.select("node", "signature"), folder, most), f"{folder}/neighbourhoods")
 
     members = groups.join(sets.drop("signature"), "node").withColumnRenamed("root", "hood")
-    blocks = members.groupBy("hood").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = members.groupBy("hood").agg(F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / most)).cast("int").alias("blocks"))
     members = members.join(blocks, "hood").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # A block meets itself (side 2) and, as left (0) or right (1) side, every other one.
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tessera.llm.jaccard_join import keep_one_each, near_duplicates
+from tessera.llm.jaccard_join import centre_blocks, keep_one_each, member_blocks, near_duplicates
 from tessera.llm.repeated_passages import remove_repeats, without_repeats
 
 
@@ -42,9 +42,21 @@ def test_classes_equal_those_of_all_pairs(spark, texts):
         want[i] = (len(sets[i]), min(seen), len(linked[i]))
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, node string")
     assert {r[0]: tuple(r)[1:] for r in near_duplicates(docs).collect()} == want
+    assert {r[0]: tuple(r)[1:] for r in near_duplicates(docs, most=4).collect()} == want
     assert {r["doc_id"] for r in keep_one_each(docs).collect()} == {v[1] for v in want.values()}
 
 
+def test_no_task_holds_all_sets_around_a_centre(spark):
+    ties = spark.range(20_000).selectExpr("id AS node", "IF(id < 15000, 0, id) AS centre")
+    around = member_blocks(ties, ties.selectExpr("node", "X'00' AS signature"), 1000)
+    assert 900 < around.groupBy("cell").count().agg({"count": "max"}).first()[0] < 1200
+    found = around.where("centre = 0 AND node % 5 = 0").select("node", "centre")
+    cells = centre_blocks(around, found, 1000)
+    assert cells.groupBy("cell", "leads").count().agg({"count": "max"}).first()[0] < 1200
+    met = cells.where("leads").select("cell", "node").join(cells.where("NOT leads").select("cell", "node").withColumnRenamed("node", "other"), "cell")
+    assert met.distinct().count() == met.count() == 3000 * 15_000
+
+
 def test_removed_bytes_equal_those_of_all_strings(spark, texts):
     data = {i: (t or "").encode() for i, t in texts}
     places = {}
