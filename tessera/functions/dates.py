@@ -29,7 +29,7 @@ def _ymd_to_date(year: Column, month: Column, day: Column) -> Column:
 
 def parse_mdy_short(text: Column, pivot: int = PIVOT_YEAR) -> Column:
     """Parse ``M/d/yy`` text; anything else is NULL."""
-    pattern = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+    pattern = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
     matched = text.rlike(pattern)
     month = F.regexp_extract(text, pattern, 1).cast("int")
     day = F.regexp_extract(text, pattern, 2).cast("int")
@@ -39,7 +39,7 @@ def parse_mdy_short(text: Column, pivot: int = PIVOT_YEAR) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """Parse ``yyyy-MM-dd`` text; anything else is NULL."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"),
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"),
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 
@@ -51,7 +51,7 @@ def parse_visit_date(text: Column, pivot: int = PIVOT_YEAR) -> Column:
 
 def parse_ddmmyy(text: Column, pivot: int = PIVOT_YEAR) -> Column:
     """Parse six-digit ``ddMMyy`` text such as ``030624``; else NULL."""
-    matched = text.rlike(r"^\d{6}$")
+    matched = text.rlike(r"^\d{6}\z")
     day = F.substring(text, 1, 2).cast("int")
     month = F.substring(text, 3, 2).cast("int")
     year = full_year(F.substring(text, 5, 2).cast("int"), pivot)

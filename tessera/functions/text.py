@@ -48,7 +48,7 @@ def to_decimal(c: Column, precision: int = 19, scale: int = 4) -> Column:
 def hh_mm_ss(c: Column) -> Column:
     """``H:mm`` text to ``HH:mm:00``; other text is NULL."""
     t = F.trim(c)
-    pattern = r"^(\d{1,2}):(\d{2})$"
+    pattern = r"^(\d{1,2}):(\d{2})\z"
     hour = F.regexp_extract(t, pattern, 1).cast("int")
     minute = F.regexp_extract(t, pattern, 2).cast("int")
     ok = t.rlike(pattern) & (hour < 24) & (minute < 60)

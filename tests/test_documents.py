@@ -25,6 +25,7 @@ def test_name_checks_report_the_first_failure(spark):
         "Acme.030624.040624.XML": "bad_extension",
         "Acme.0306.040624.json": "bad_date",
         "Acme.000000.040624.json": "bad_date",
+        "Acme.030624.040624\n.json": "bad_date",
         "Acme.310224.040624.json": "bad_date",
         "Acme.040624.030624.csv": "first_after_last",
         "_Acme.030624.040624.xml": "hidden",

@@ -21,13 +21,13 @@ def test_two_digit_years_follow_the_pivot(spark):
 def test_dates_accept_both_forms_and_reject_the_rest(spark):
     assert _one(spark, parse_visit_date, "2024-02-29") == dt.date(2024, 2, 29)
     assert _one(spark, parse_visit_date, "2/29/24") == dt.date(2024, 2, 29)
-    for bad in ["2/30/23", "13/1/20", "30/16/24", "2023-02-30", "0000-00-00", "yesterday", "1/2/2020"]:
+    for bad in ["2/30/23", "13/1/20", "30/16/24", "2023-02-30", "0000-00-00", "yesterday", "1/2/2020", "1/2/20\n", "2020-01-02\n"]:
         assert _one(spark, parse_visit_date, bad) is None, bad
 
 
 def test_ddmmyy(spark):
     assert _one(spark, parse_ddmmyy, "030624") == dt.date(2024, 6, 3)
-    for bad in ["000000", "0306", "320124", "03062a", "0306245"]:
+    for bad in ["000000", "0306", "320124", "03062a", "0306245", "030624\n"]:
         assert _one(spark, parse_ddmmyy, bad) is None, bad
 
 

@@ -39,7 +39,7 @@ def test_defaults_unknown_members_and_own_bills(spark, tmp_path):
     assert (visits[2]["customer_id"], visits[2]["server_id"]) == (2, 2)
     bills = {r["billing_id"]: r["food_bill"] for r in tables["billing"].collect()}
     assert bills == {1: Decimal("20.0000"), 2: Decimal("30.0000")}
-    assert [tuple(r) for r in tables["rejected"].collect()] == [(3, "missing_date")]
+    assert [(r["visit_id"], r["reason"]) for r in tables["rejected"].collect()] == [(3, "missing_date")]
     assert all(r["ok"] for r in v.reconcile_counts_frame(clean, tables).collect())
     assert all(r["ok"] for r in v.reconcile_sums_frame(clean, tables).collect())
     assert all(r["ok"] for r in v.table_counts_frame(clean, tables).collect())
