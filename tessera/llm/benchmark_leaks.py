@@ -1,89 +1,89 @@
 """Find passages of benchmark items inside training documents.
 
 An item's text is taken as overlapping windows of consecutive words. A document that holds a
-window holds all of its shingles, so one of them is enough to look for: the one that the
-corpus holds least often. Where it stands, the window must fit between the document's
-first and last word, and its words are compared one by one. All of it is built-in
-DataFrame functions; documents are never shuffled.
+window holds all of its shingles. One pass over the corpus notes where any of them stand.
+Each window is then looked for by the shingle that the corpus holds least often: there it must
+fit between the document's first and last word, and all its other shingles must stand
+at their places. All of it is built-in DataFrame functions; texts are never shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import run_dir
 
 WINDOW_WORDS = 10
-SHINGLE_WORDS = 3
-#: Rows that are sent to all tasks at once (some 50 MB); larger tables are looked up in blocks of this size.
+SHINGLE_WORDS = 4
+#: Shingles that are sent to all tasks at once (some 50 MB); more are looked up in blocks of this size.
 BLOCK_ROWS = 200_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"
-_WORD_OR_UPPER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
-    """Runs of digits, letters and all characters beyond ASCII, with A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(_WORD), F.lit(0))
-
+    """Runs of digits, letters and all characters beyond ASCII."""
+    return F.array_remove(F.split(text, _BETWEEN), "")
 
-def item_windows(items: DataFrame, width: int) -> DataFrame:
-    """(item, window): every run of ``width`` words of an item, or all its words if there are fewer."""
-    words = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), words_of(F.col("text")).alias("words"))
-    start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
-    return (words.where("size(words) > 0").select("item", "words", start.alias("start"))
-            .select("item", F.slice("words", F.col("start"), F.lit(width)).alias("window")).distinct())
 
+def lower_words(text: Column) -> Column:
+    """The same with A-Z, and nothing else, in lower case."""
+    return words_of(F.translate(text, _UPPER, _LOWER))
 
-def look_up(texts: DataFrame, table: DataFrame, rows: int, sizes: list[int]) -> DataFrame:
-    """Join each place of ``texts`` (words) with the rows of ``table`` whose ``shingle`` stands there.
 
-    ``rows`` is the size of ``table``, and ``sizes`` are the lengths of its shingles.
-    """
-    places = texts.select("*", F.posexplode("words").alias("place", "word"))
-    hashes = [F.xxhash64("word", *[F.get("words", F.col("place") + k) for k in range(1, size)]) for size in sizes]
+def item_windows(items: DataFrame, width: int) -> DataFrame:
+    """(item, window, words): every run of ``width`` words of an item, or all its words if there are fewer."""
+    words = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), lower_words(F.col("text")).alias("all"))
+    start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("all") - width + 1, F.lit(1))))
+    windows = words.where("size(all) > 0").select("item", "all", start.alias("start")).select("item", F.slice("all", F.col("start"), F.lit(width)).alias("words"))
+    return windows.select("item", F.sha2(F.array_join("words", " "), 256).alias("window"), "words").distinct()
+
+
+def note_places(texts: DataFrame, shingles: DataFrame) -> DataFrame:
+    """(content, length, place, shingle): where texts (content, words) hold one of ``shingles`` (shingle, size, words), a stored table."""
+    counts = {r["size"]: r["count"] for r in shingles.groupBy("size").count().collect()}  # at most SHINGLE_WORDS rows
+    places = texts.select("content", F.col("words").alias("all"), F.posexplode("words").alias("place", "word"))
+    hashes = [F.xxhash64("word", *[F.get("all", F.col("place") + k) for k in range(1, size)]) for size in sorted(counts)]
     places = places.withColumn("shingle", hashes[0] if len(hashes) == 1 else F.explode(F.array_distinct(F.array(*hashes))))
-    blocks = -(-rows // BLOCK_ROWS)
-    found = None
-    for block in range(blocks):
-        part = table if blocks == 1 else table.where(F.pmod(F.hash("shingle"), F.lit(blocks)) == block)
-        part = places.join(F.broadcast(part), "shingle")
-        found = part if found is None else found.union(part)
-    return found
+    blocks = -(-sum(counts.values()) // BLOCK_ROWS)
+    found = [places.join(F.broadcast(shingles.where(F.pmod(F.hash("shingle"), F.lit(blocks)) == block)), "shingle") for block in range(blocks)]
+    return reduce(DataFrame.union, found).where(F.slice("all", F.col("place") + 1, F.col("size")) == F.col("words")).select(
+        "content", F.size("all").alias("length"), "place", "shingle").distinct()
 
 
-def find_windows(docs: DataFrame, items: DataFrame, width: int, folder: str) -> DataFrame:
-    """(content, start, window): each place where a text of ``docs`` (content, text) holds a window of ``items``."""
+def find_windows(docs: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
+    """(content, start, end, window): each place where a text of ``docs`` (content, text) holds one of ``windows`` (window, words)."""
     spark = docs.sparkSession
-    texts = docs.select("content", words_of(F.col("text")).alias("words"))
-    windows = item_windows(items, width).select("window").distinct()
-    size = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
-    shingle = F.transform(F.sequence(F.lit(0), F.size("window") - size), lambda k: F.struct(
-        k.alias("offset"), F.when(size == 1, F.xxhash64(F.get("window", k))).when(size == 2, F.xxhash64(F.get("window", k), F.get("window", k + 1)))
-        .otherwise(F.xxhash64(*[F.get("window", k + j) for j in range(SHINGLE_WORDS)])).alias("shingle")))
-    windows.select("window", size.alias("size"), F.explode(shingle).alias("s")).select("window", "size", "s.*").write.parquet(f"{folder}/shingles")
-    shingles = spark.read.parquet(f"{folder}/shingles")
-    sizes = sorted(r["size"] for r in shingles.select("size").distinct().collect())  # at most SHINGLE_WORDS rows
-    if not sizes:
-        return spark.createDataFrame([], "content string, start int, window array<string>")
-
-    distinct = shingles.select("shingle").distinct()
-    look_up(texts, distinct, distinct.count(), sizes).groupBy("shingle").agg(F.count("*").alias("places")).write.parquet(f"{folder}/places")
+    size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    windows = windows.dropDuplicates(["window"]).select("window", F.size("words").alias("width"), F.explode(
+        F.transform(F.sequence(F.lit(0), F.size("words") - size), lambda k: F.struct(k.alias("offset"), F.slice("words", k + 1, size).alias("gram")))).alias("s"))
+    grams = F.when(F.size("s.gram") == 1, F.xxhash64(F.get("s.gram", F.lit(0))))
+    for n in range(2, SHINGLE_WORDS + 1):
+        grams = grams.when(F.size("s.gram") == n, F.xxhash64(*[F.get("s.gram", F.lit(k)) for k in range(n)]))
+    windows.select("window", "width", "s.*", grams.alias("shingle")).write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+    if windows.isEmpty():
+        return spark.createDataFrame([], "content string, start int, end int, window string")
+    windows.select("shingle", F.size("gram").alias("size"), F.col("gram").alias("words")).distinct().write.parquet(f"{folder}/shingles")
+    texts = docs.select("content", lower_words(F.col("text")).alias("words"))
+    note_places(texts, spark.read.parquet(f"{folder}/shingles")).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+
     # A window with a shingle that no document holds can't occur.
-    rarest = (shingles.join(spark.read.parquet(f"{folder}/places"), "shingle", "left").groupBy("window")
-              .agg(F.min(F.struct("places", "offset", "shingle")).alias("rarest"), F.count_if(F.col("places").isNull()).alias("missing"))
-              .where("missing = 0").select("rarest.shingle", "rarest.offset", "window"))
-    rarest.write.parquet(f"{folder}/rarest")
-    rarest = spark.read.parquet(f"{folder}/rarest")
-    rows = rarest.count()
-    if not rows:
-        return spark.createDataFrame([], "content string, start int, window array<string>")
+    count = places.groupBy("shingle").agg(F.count("*").alias("places"))
+    rarest = (windows.join(count, "shingle", "left").groupBy("window", "width")
+              .agg(F.min(F.struct("places", "offset", "shingle")).alias("rarest"), F.count_if(F.col("places").isNull()).alias("missing"),
+                   F.collect_list(F.struct("offset", "shingle")).alias("grams"))
+              .where("missing = 0").select("rarest.shingle", "rarest.offset", "window", "width", "grams"))
     start = F.col("place") - F.col("offset")
-    return (look_up(texts, rarest, rows, sizes).where((start >= 0) & (start + F.size("window") <= F.size("words")))
-            .where(F.slice("words", start + 1, F.size("window")) == F.col("window"))
-            .select("content", start.alias("start"), "window").distinct())
+    candidates = places.join(rarest, "shingle").where((start >= 0) & (start + F.col("width") <= F.col("length"))).select(
+        "content", start.alias("start"), (start + F.col("width")).alias("end"), "window", F.size("grams").alias("needed"), F.explode("grams").alias("g"))
+    there = candidates.select("*", (F.col("start") + F.col("g.offset")).alias("place"), "g.shingle").join(places, ["content", "place", "shingle"])
+    return there.groupBy("content", "start", "end", "window", "needed").count().where("count = needed").select("content", "start", "end", "window")
 
 
 def joined(spans: Column) -> Column:
@@ -111,13 +111,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) ->
     """
     folder = run_dir(docs.sparkSession, "benchmark_leaks")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("content", F.sha2("text", 256))
-    find_windows(docs, items, width, folder).write.parquet(f"{folder}/found")
+    windows = item_windows(items, width)
+    find_windows(docs, windows, folder).write.parquet(f"{folder}/found")
     found = docs.sparkSession.read.parquet(f"{folder}/found")
-    spans = found.groupBy("content").agg(joined(F.array_sort(F.collect_set(F.struct(
-        "start", (F.col("start") + F.size("window")).alias("end"))))).alias("spans"))
-    names = (found.select("content", "window").distinct().join(item_windows(items, width), "window")
+    spans = found.groupBy("content").agg(joined(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("spans"))
+    names = (found.select("content", "window").distinct().join(windows.select("item", "window"), "window")
              .groupBy("content").agg(F.array_sort(F.collect_set("item")).alias("items")))
-    counted = docs.select("doc_id", F.regexp_count("text", F.lit(_WORD_OR_UPPER)).cast("long").alias("n_words"), "content")
+    counted = docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"), "content")
     return counted.join(spans.join(names, "content"), "content", "left").select(
         "doc_id", "n_words", F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
