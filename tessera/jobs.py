@@ -2,6 +2,8 @@
 
     spark-submit -m tessera.jobs visit-load      --input DIR|CSV --output DIR
     spark-submit -m tessera.jobs warehouse-load  --input DIR --output DIR
+    spark-submit -m tessera.jobs sales-load      --input DIR --output DIR [--since TIME] [--before TIME]
+    spark-submit -m tessera.jobs daily-revenue   --input DIR --output DIR [--watch]
     spark-submit -m tessera.jobs line-totals     --input DIR --changes DIR --output DIR [--watch]
     spark-submit -m tessera.jobs intake          --input DIR --output DIR [--watch] [--files]
 
@@ -37,6 +39,18 @@ def _warehouse_load(spark, args):
     counts.write.mode("errorifexists").parquet(f"{args.output}/load_counts")
 
 
+def _sales_load(spark, args):
+    from tessera.plans.sales_loads import load_sales_job
+    load_sales_job(spark, args.input, args.output, args.since, args.before)
+
+
+def _daily_revenue(spark, args):
+    from tessera.streaming.daily_revenue import DailyRevenue, run_daily_revenue_stream, visit_stream
+    q = run_daily_revenue_stream(visit_stream(spark, args.input), DailyRevenue(spark, args.output), available_now=not args.watch)
+    if args.watch:
+        q.awaitTermination()
+
+
 def _line_totals(spark, args):
     from tessera.sources.tables import read_table
     from tessera.streaming.line_totals import LineTotalsState, run_line_totals_stream
@@ -57,8 +71,8 @@ def _intake(spark, args):
         q.awaitTermination()
 
 
-JOBS = {"visit-load": _visit_load, "warehouse-load": _warehouse_load, "line-totals": _line_totals,
-        "intake": _intake}
+JOBS = {"visit-load": _visit_load, "warehouse-load": _warehouse_load, "sales-load": _sales_load,
+        "daily-revenue": _daily_revenue, "line-totals": _line_totals, "intake": _intake}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -68,6 +82,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--changes", help="folder the line changes arrive in (line-totals)")
+    parser.add_argument("--since", help="look only at sales from this time on (sales-load)")
+    parser.add_argument("--before", help="look only at sales before this time (sales-load)")
     parser.add_argument("--watch", action="store_true", help="keep a streaming job running")
     parser.add_argument("--files", action="store_true", help="intake reads raw files, not a table")
     parser.add_argument("--master", help="Spark master when not started by spark-submit, e.g. local[8]")

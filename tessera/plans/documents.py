@@ -79,6 +79,13 @@ def choose_targets(fields: DataFrame, order: list[str]) -> DataFrame:
     return marked.withColumn("outcome", outcome).drop("__winner_path")
 
 
+def with_content(decided: DataFrame, intake: DataFrame) -> DataFrame:
+    """The documents to store, with the content that ``intake`` has for them. Decisions need paths, names and sizes alone, so content
+    takes part in this join and nothing else; it is small on the other side, which Spark then sends to where the content is."""
+    stored = decided.filter(F.col("outcome") == "stored").select("path", *[c for c in STORE_SCHEMA.names if c not in ("path", "content")])
+    return intake.select("path", "content").join(stored, "path").select(*STORE_SCHEMA.names)
+
+
 class DocumentStore:
     """A partitioned document store under ``root`` made of generations."""
 
@@ -118,8 +125,8 @@ class DocumentStore:
 def store_documents_frame(intake: DataFrame, store: DocumentStore, rejects_path: str) -> DataFrame:
     """Store every valid document once per target and write the rejects;
     return path, outcome and target of each intake row."""
-    decided = choose_targets(with_fields(intake), ["file_name", "path"])
-    store.append(decided.filter(F.col("outcome") == "stored"))
+    decided = choose_targets(with_fields(intake.drop("content")), ["file_name", "path"])
+    store.append(with_content(decided, intake))
     (decided.filter(F.col("outcome") != "stored")
      .select("path", "file_name", F.col("outcome").alias("reason"), "target")
      .write.mode("errorifexists").parquet(rejects_path))
