@@ -1,7 +1,7 @@
 """Restaurant visit log: clean, normalise into eight tables, reconcile, report.
 
 The raw log has one text line per visit (25 columns). ``clean_visits`` types
-it; ``normalise`` derives the lookup tables (restaurant, meal type, payment
+it; ``all_tables`` derives the lookup tables (restaurant, meal type, payment
 method), the customer and server tables (each with an "Unknown" member as
 id 1), the visits, their bills and their alcohol bills. Ids of derived tables
 are consecutive in order of the first visit that carries the value, so a
@@ -178,29 +178,30 @@ def reject_reason(clean: DataFrame) -> Column:
             .when(F.col("payment_method").isNull(), "missing_payment"))
 
 
+def with_defaults(clean: DataFrame) -> DataFrame:
+    """The cleaned visits that can be stored, with what stands for unknown sizes, waits, amounts and flags."""
+    zero = F.lit(0).cast(MONEY)
+    return clean.filter(reject_reason(clean).isNull()).withColumns({
+        "party_size": F.coalesce("party_size", F.lit(1)), "wait_time": F.coalesce("wait_time", F.lit(0)),
+        "ordered_alcohol": F.coalesce("ordered_alcohol", F.lit(False)),
+        **{c: F.coalesce(c, zero) for c in ("food_bill", "tip_amount", "discount_applied", "alcohol_bill")}})
+
+
 def resolve_visits(clean: DataFrame, lookups: dict[str, DataFrame], customers: DataFrame,
                    servers: DataFrame) -> DataFrame:
     """Stored visits with every id resolved and defaults filled; one row per
     cleaned row that has a date, restaurant, meal type and payment method."""
-    stored = clean.filter(reject_reason(clean).isNull())
+    stored = with_defaults(clean)
     for name, (_, id_col, value_col) in LOOKUPS.items():
         stored = stored.join(lookups[name].withColumnRenamed(value_col, name), name)
     stored = lookup_first_match(stored, customers, ["customer_name"], ["customer_name"],
                                 "customer_id", "customer_id", default=UNKNOWN)
     stored = lookup_first_match(stored, servers, ["server_emp_id"], ["server_emp_id"],
                                 "server_id", "server_id", default=UNKNOWN)
-    zero = F.lit(0).cast(MONEY)
     return stored.select(
         "visit_id", "customer_id", "restaurant_id", "visit_date", "visit_time", "meal_type_id",
-        F.coalesce("party_size", F.lit(1)).alias("party_size"), "genders",
-        F.coalesce("wait_time", F.lit(0)).alias("wait_time"), "server_id",
-        F.coalesce("food_bill", zero).alias("food_bill"),
-        F.coalesce("tip_amount", zero).alias("tip_amount"),
-        F.coalesce("discount_applied", zero).alias("discount_applied"),
-        F.coalesce("ordered_alcohol", F.lit(False)).alias("ordered_alcohol"),
-        "payment_method_id",
-        F.coalesce("alcohol_bill", zero).alias("alcohol_bill"),
-    )
+        "party_size", "genders", "wait_time", "server_id", "food_bill", "tip_amount", "discount_applied",
+        "ordered_alcohol", "payment_method_id", "alcohol_bill")
 
 
 def rejected_visits(clean: DataFrame) -> DataFrame:
@@ -224,25 +225,6 @@ def alcohol_billing_of(resolved: DataFrame) -> DataFrame:
     return resolved.select(F.col("visit_id").alias("billing_id"), "alcohol_bill")
 
 
-def normalise(clean: DataFrame) -> dict[str, DataFrame]:
-    """All eight target tables (plus rejects) derived from the cleaned log."""
-    lookups = visit_lookups_frames(clean)
-    customers = customers_table(clean)
-    servers = servers_table(clean)
-    resolved = resolve_visits(clean, lookups, customers, servers)
-    return {
-        "restaurant": lookups["restaurant"],
-        "meal_type": lookups["meal_type"],
-        "payment_method": lookups["payment_method"],
-        "customer": customers,
-        "server": servers,
-        "visit": facts_of(resolved),
-        "billing": billing_of(resolved),
-        "alcohol_billing": alcohol_billing_of(resolved),
-        "rejected": rejected_visits(clean),
-    }
-
-
 # ---------------------------------------------------------------- checks
 
 TOTAL = "decimal(29,4)"
@@ -398,19 +380,16 @@ def revenue_by_year_frame(tables: dict[str, DataFrame]) -> DataFrame:
         decimal_avg(F.col("__party"), F.col("__bills"), 2, precision=10).alias("avg_party_size"))
 
 
-def latest_visit_detail_frame(tables: dict[str, DataFrame]) -> DataFrame:
-    latest = tables["visit"].orderBy(F.col("visit_id").desc()).limit(1)
-    return (latest
-            .join(tables["restaurant"].withColumnRenamed("restaurant_name", "restaurant"), "restaurant_id", "left")
-            .join(tables["customer"].select("customer_id", "customer_name"), "customer_id", "left")
-            .join(tables["server"].select("server_id", "server_name"), "server_id", "left")
-            .join(tables["meal_type"], "meal_type_id", "left")
-            .join(tables["billing"].drop("billing_id"), "visit_id", "left")
-            .join(tables["payment_method"], "payment_method_id", "left")
-            .join(tables["alcohol_billing"].withColumnRenamed("billing_id", "visit_id"), "visit_id", "left")
-            .select("visit_id", "restaurant", "customer_name", "server_name", "visit_date", "meal_type",
-                    "party_size", "payment_method", "food_bill", "tip_amount", "discount_applied",
-                    F.coalesce("alcohol_bill", F.lit(0).cast(MONEY)).alias("alcohol_bill")))
+def latest_visit_frame(clean: DataFrame) -> DataFrame:
+    """The stored visit with the highest id. Its names are those that the stored tables give it: a server
+    goes by the name of the first visit with the same employee id."""
+    latest = with_defaults(clean).orderBy(F.col("visit_id").desc()).limit(1)
+    servers = (clean.join(latest.select("server_emp_id"), "server_emp_id", "left_semi")
+               .groupBy("server_emp_id").agg(F.min_by("server_name", "visit_id").alias("__name")))
+    return latest.join(servers, "server_emp_id", "left").select(
+        "visit_id", "restaurant", F.coalesce("customer_name", F.lit("Unknown")).alias("customer_name"),
+        F.when(F.col("server_emp_id").isNull(), "Unknown").otherwise(F.col("__name")).alias("server_name"),
+        "visit_date", "meal_type", "party_size", "payment_method", "food_bill", "tip_amount", "discount_applied", "alcohol_bill")
 
 
 # ---------------------------------------------------------------- appends of new visits
@@ -485,7 +464,7 @@ def load_visits(spark: SparkSession, raw: DataFrame, out: str) -> tuple[DataFram
     from tessera.sources.catalog import replace_tables
     out = f"{out}/load-{uuid.uuid4().hex}"
     clean = write_and_read(clean_visits(raw), f"{out}/clean")
-    tables = write_tables(normalise(clean), out)
+    tables = all_tables(clean, out)
     checks = reconcile_counts_frame(clean, tables).select("check", "ok").unionByName(
         reconcile_sums_frame(clean, tables).select("check", "ok"))
     failed = checks.filter(~F.col("ok")).select("check").collect()
@@ -525,6 +504,15 @@ def stored_tables(clean: DataFrame, out: str) -> dict[str, DataFrame]:
     return written
 
 
+def all_tables(clean: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the eight tables and the rejects, each to a folder of its own under ``out``. The ids of a
+    visit are looked up once, for all three tables that its columns go to."""
+    tables = stored_tables(clean, out)
+    for name in ("visit", "billing", "alcohol_billing"):
+        tables[name] = write_and_read(tables[name], f"{out}/{name}")
+    return tables
+
+
 def _normalised(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
     """Clean and normalise once, writing the tables; queries then read the
     stored tables as a load would leave them."""
@@ -616,7 +604,8 @@ def revenue_by_restaurant(spark: SparkSession, source: str) -> DataFrame:
 
 
 def revenue_by_year(spark: SparkSession, source: str) -> DataFrame:
-    return revenue_by_year_frame(_normalised(spark, source)[2])
+    """Revenue by year needs no ids, so it is taken from the cleaned log."""
+    return revenue_by_year_frame({"resolved": with_defaults(clean_visits(read_table(spark, source, "visit_log")))})
 
 
 def revenue_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -624,7 +613,7 @@ def revenue_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def latest_visit_detail(spark: SparkSession, source: str) -> DataFrame:
-    return latest_visit_detail_frame(_normalised(spark, source)[2])
+    return latest_visit_frame(clean_visits(read_table(spark, source, "visit_log")))
 
 
 def get_or_create_query(spark: SparkSession, source: str, cut: str = DEFAULT_CUT) -> DataFrame:
@@ -641,7 +630,7 @@ def store_visits(spark: SparkSession, source: str, cut: str = DEFAULT_CUT) -> Da
     loaded with the visits before ``cut``."""
     raw, clean = load_clean(spark, source)
     out = run_dir(spark, "store_visits")
-    base = write_tables(normalise(clean.filter(_date_before(cut))), f"{out}/tables")
+    base = all_tables(clean.filter(_date_before(cut)), f"{out}/tables")
     full = resolve_visits(clean, visit_lookups_frames(clean), customers_table(clean), servers_table(clean))
     requests = full.filter(_date_from(cut))
     stored = write_and_read(store_visit_rows(requests, base["visit"]), f"{out}/requests")
@@ -656,7 +645,7 @@ def store_new_visits(spark: SparkSession, source: str, cut: str = DEFAULT_CUT) -
     visits, bills and alcohol bills."""
     raw, clean = load_clean(spark, source)
     out = run_dir(spark, "store_new_visits")
-    base = write_tables(normalise(clean.filter(_date_before(cut))), f"{out}/tables")
+    base = all_tables(clean.filter(_date_before(cut)), f"{out}/tables")
     requests = clean.filter(_date_from(cut) & reject_reason(clean).isNull())
 
     # Each step is materialised before the next so the plans stay flat.

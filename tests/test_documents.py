@@ -1,7 +1,8 @@
 import datetime as dt
 
-from tessera.plans.documents import DocumentStore, audit_frame, store_documents_frame, with_fields
+from tessera.plans.documents import DocumentStore, audit_frame, choose_targets, store_documents_frame, with_fields
 from tessera.sources.files import read_files
+from tessera.streaming.intake import IntakeState
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -62,3 +63,14 @@ def test_folder_scan_reads_names_sizes_and_bytes(spark, tmp_path):
     (folder / "sub" / "Bolt.010124.010124.csv").write_bytes(b"x,y\n")
     rows = {r["file_name"]: (r["size"], bytes(r["content"])) for r in read_files(spark, str(folder)).collect()}
     assert rows == {"Acme.030624.040624.xml": (4, b"<a/>"), "Bolt.010124.010124.csv": (4, b"x,y\n")}
+
+
+def test_content_takes_no_part_in_decisions(spark, tmp_path, capsys):
+    _intake(spark, ["Acme.030624.040624.xml"]).write.parquet(str(tmp_path / "intake"))
+    intake = spark.read.parquet(str(tmp_path / "intake"))
+    state = IntakeState(spark, str(tmp_path / "state"))
+    for decided in (choose_targets(with_fields(intake.drop("content")), ["file_name", "path"]), state.decide(intake, 0)):
+        capsys.readouterr()
+        decided.explain(mode="formatted")
+        plan = capsys.readouterr().out
+        assert "file_name:string" in plan and "content:binary" not in plan and "content#" not in plan

@@ -32,7 +32,7 @@ def test_defaults_unknown_members_and_own_bills(spark, tmp_path):
         {"visit_id": 3, "visit_date": "31/31/18"},
     ])
     clean = v.clean_visits(raw)
-    tables = v.write_tables(v.normalise(clean), str(tmp_path / "t"))
+    tables = v.all_tables(clean, str(tmp_path / "t"))
     visits = {r["visit_id"]: r for r in tables["visit"].collect()}
     assert set(visits) == {1, 2}
     assert (visits[1]["party_size"], visits[1]["wait_time"], visits[1]["customer_id"], visits[1]["server_id"]) == (1, 0, 1, 1)
@@ -77,3 +77,17 @@ def test_dependencies_report_a_second_spelling(spark):
     ])
     rows = v.check_dependencies_frame(raw, v.clean_visits(raw)).collect()
     assert [(r["dependency"], r["determinant"], r["variants"]) for r in rows] == [("server", "7", 2)]
+
+
+def test_latest_visit_names_its_server_as_first_spelled(spark):
+    # invented visits for the test
+    raw = _raw(spark, [
+        {"visit_id": 1, "server_emp_id": "7", "server_name": "Lee, Bo", "visit_date": None},
+        {"visit_id": 8, "server_emp_id": "7", "server_name": "Lee, B.", "customer_name": "Ann Lee", "alcohol_bill": None},
+        {"visit_id": 9, "server_emp_id": "7", "meal_type": None},
+    ])
+    clean = v.clean_visits(raw)
+    row = v.latest_visit_frame(clean).first()
+    assert (row["visit_id"], row["server_name"], row["customer_name"], row["alcohol_bill"]) == (8, "Lee, Bo", "Ann Lee", 0)
+    row = v.latest_visit_frame(clean.where("visit_id = 8").withColumns({c: F.lit(None).cast("string") for c in ("customer_name", "server_emp_id")})).first()
+    assert (row["server_name"], row["customer_name"]) == ("Unknown", "Unknown")
