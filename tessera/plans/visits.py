@@ -357,7 +357,7 @@ def _visits_with_bills(tables: dict[str, DataFrame]) -> DataFrame:
 def revenue_by_restaurant_frame(tables: dict[str, DataFrame], loyalty_only: bool = True) -> DataFrame:
     v = _visits_with_bills(tables).join(tables["customer"].select("customer_id", "loyalty_member"), "customer_id")
     if loyalty_only:
-        v = v.filter(F.col("loyalty_member"))
+        v = v.filter(F.col("loyalty_member") & (F.col("customer_id") != UNKNOWN))  # all visits without a name share that id
     v = v.join(tables["restaurant"], "restaurant_id")
     return v.groupBy("restaurant_name").agg(
         F.count(F.lit(1)).alias("visits"),
