@@ -9,6 +9,7 @@ among those of equal length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -40,7 +41,7 @@ def letter_forms(tokenizer) -> dict[int, str]:
 
 def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
     """A task that tokenises texts and cuts those of more than ``limit`` tokens."""
-    def split(column: pa.Array) -> pa.Array:
+    def split_plain(column: pa.Array) -> pa.Array:
         column = pc.replace_substring_regex(column, r"(\pL)([!-&(-/:-@\[-^{-~]+\s)", r"\1 \2")  # the same word with and without a stop
         return pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
 
@@ -59,6 +60,19 @@ def token_pieces(tokenizer_json: str, limit: int, end_id: int, with_ids: bool):
             others = iter(tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
             return [[t.id for t in merge(w.translate(letters))] if p else next(others).ids for w, p in zip(words, plain)]
 
+        # Tokens like <|endoftext|> are found before all else, so they are words of their own wherever they stand.
+        special = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+
+        def split(column: pa.Array) -> pa.Array:
+            lists, at, parts = split_plain(column), 0, []
+            for row in np.flatnonzero(pc.match_substring_regex(column, special).to_numpy(zero_copy_only=False)) if special else ():
+                words = []
+                for k, part in enumerate(re.split(f"({special})", column[int(row)].as_py())):
+                    words += [part] if k % 2 else split_plain(pa.array([part], column.type))[0].as_py()
+                parts += [lists.slice(at, row - at), pa.array([words], lists.type)]
+                at = row + 1
+            return pa.concat_arrays([*parts, lists.slice(at)]) if parts else lists
+
         encoder = WordEncoder(split, encode)
         for batch in batches:
             docs = batch.column("doc_id").to_pylist()

@@ -289,8 +289,11 @@ def with_spans(docs: DataFrame, length: int) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and all other columns (none named ``spans``) as they are."""
-    return with_spans(docs, length).mapInArrow(cut_text, docs.schema)
+    """``docs`` with repeated passages cut out of ``text``, and all other columns as they are."""
+    row = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    packed = docs.select(F.col("doc_id").cast("long"), "text", row)
+    done = with_spans(packed, length).mapInArrow(cut_text, packed.schema)
+    return done.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,8 +42,8 @@ _GAP = r"(?:\\[nrt]|[^A-Za-z0-9=]){0,80}+"
 #: The rest of a private key after its first line: all up to its last line. Where that is missing, all lines of 32 or
 #: more base64 characters, with the headers of an encrypted key before and one shorter line after them.
 #: Possessive throughout, so long keys neither backtrack nor fill the stack.
-_KEY_BODY = (r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]{0,40}PRIVATE KEY-----"
-             rf"|(?:(?:\\[nrt]|\s)*+(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++)*+(?:{_GAP}[A-Za-z0-9+/=]{{32,}}+)++"
+_KEY_BODY = (r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+             rf"|(?:(?:\\[nrt]|\s)*+(?:Proc-Type|DEK-Info|Version|Comment|Charset): ?[^\r\n\\]{{0,200}}+)*+(?:{_GAP}[A-Za-z0-9+/=]{{32,}}+)++"
              rf"(?:{_GAP}[A-Za-z0-9+/]++(?:=++|(?=[\x20\t]*+(?:[\r\n\"'\\]|\z))))?+)?+")
 
 #: In the order that breaks ties between findings with one start.
@@ -53,7 +53,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----" + _KEY_BODY, version=2),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----" + _KEY_BODY, version=3),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
@@ -131,7 +131,8 @@ def find_secrets(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RUL
 
 def mask_secrets(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by its kind in angle brackets; overlapping ones become one."""
-    found = find_secrets(docs, folder)
+    row = F.struct(F.lit(0).alias("row"), *[F.col(c).alias(f"row_{k}") for k, c in enumerate(docs.columns) if c != "text"]).alias("row")
+    found = find_secrets(docs.select("text", row), folder)
     state = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     masked = F.aggregate("secrets", state, lambda s, x: F.struct(
         F.greatest(s["at"], x["end"]).alias("at"),
@@ -139,7 +140,8 @@ def mask_secrets(docs: DataFrame, folder: str) -> DataFrame:
             F.substring(F.col("text"), (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int")), F.concat(F.lit("<"), x["kind"], F.lit(">")))))
         .otherwise(s["parts"]).alias("parts")),
         lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), (s["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).select(
+        *["text" if c == "text" else F.col("row")[f"row_{k}"].alias(c) for k, c in enumerate(docs.columns)])
 
 
 def spans_text(secrets: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Messages name the message that they answer. Self-joins that double their reach each time
 follow all replies up to their roots, which gives every branch its length and score;
-the best branch of each thread is then written as one conversation. All of it is
+the best branches of each thread are then written as one conversation each. All of it is
 built-in DataFrame functions.
 """
 
@@ -60,30 +60,33 @@ def follow_up(messages: DataFrame, folder: str) -> tuple[DataFrame, list[DataFra
             (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"))
 
 
-def conversations(messages: DataFrame, train_on: str = "assistant") -> DataFrame:
-    """The best branch of each thread as one conversation.
+def conversations(messages: DataFrame, train_on: str = "assistant", branches: int | None = None) -> DataFrame:
+    """The branches of each thread, one conversation each; the best ``branches`` of them, or all.
 
     ``messages`` has thread, id (long, unique within the thread), parent (null for roots), role, text and
     score (double). A branch's score is the mean of its messages; the smaller last id wins a tie. Null roles and
-    texts count as empty, null scores as 0.
+    texts count as empty, null scores as 0. A message that is delivered again counts once; messages without thread or id are left out.
 
-    Returns thread, turns, and pieces: an array of (text, train). The pieces' texts joined without anything
+    Returns thread, leaf (the id of the last message), turns, and pieces: an array of (text, train). The pieces' texts joined without anything
     between them are the formatted conversation; ``train`` marks what a model should learn to
     write, the texts of ``train_on`` alone.
     """
     messages = messages.select("thread", "id", F.col("parent").alias("up"), F.coalesce("role", F.lit("")).alias("role"),
                                F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
-    reached, levels = follow_up(messages.select("thread", "id", "up", "score"), run_dir(messages.sparkSession, "threads"))
+    reached, levels = follow_up(messages.select("thread", "id", "up", "score").distinct(), run_dir(messages.sparkSession, "threads"))
     leaves = reached.join(messages.select("thread", F.col("up").alias("id")).distinct(), ["thread", "id"], "left_anti")
-    path = leaves.groupBy("thread").agg(F.min(F.struct(-F.col("score") / F.col("depth"), "id")).alias("best")).select("thread", F.col("best.id").alias("id"))
+    if branches is not None:
+        order = Window.partitionBy("thread").orderBy((F.col("score") / F.col("depth")).desc(), "id")
+        leaves = leaves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
+    path = leaves.select("thread", F.col("id").alias("leaf"), "id")
     for level in reversed(levels):  # from the last message, all that stand 2**k above what is known
-        path = path.join(level, ["thread", "id"], "left").select("thread", F.explode(F.array_compact(F.array("id", "up"))).alias("id"))
+        path = path.join(level, ["thread", "id"], "left").select("thread", "leaf", F.explode(F.array_compact(F.array("id", "up"))).alias("id"))
     chosen = path.join(reached.select("thread", "id", "depth"), ["thread", "id"]).join(messages.drop("up", "score"), ["thread", "id"])
     turn = F.array(F.struct(F.concat(F.lit(START), escape_role(F.col("role")), F.lit("\n")).alias("text"), F.lit(False).alias("train")),
                    F.struct(escape(F.col("text")).alias("text"), (F.col("role") == train_on).alias("train")),
                    F.struct(F.lit(f"{END}\n").alias("text"), F.lit(False).alias("train")))
-    turns = chosen.groupBy("thread").agg(F.array_sort(F.collect_list(F.struct("depth", turn.alias("pieces")))).alias("turns"))
-    return turns.select("thread", F.size("turns").cast("long").alias("turns"), F.flatten("turns.pieces").alias("pieces"))
+    turns = chosen.groupBy("thread", "leaf").agg(F.array_sort(F.array_distinct(F.collect_list(F.struct("depth", turn.alias("pieces"))))).alias("turns"))
+    return turns.select("thread", "leaf", F.size("turns").cast("long").alias("turns"), F.flatten("turns.pieces").alias("pieces"))
 
 
 def read_turns(formatted: Column) -> Column:

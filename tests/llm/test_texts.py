@@ -39,6 +39,7 @@ def test_private_keys_are_masked_whole(spark, tmp_path):
     rng = random.Random(2)
     lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=64)) for _ in range(25)] + ["Zm9vYmFy/w=="]
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    pgp = "-----{} PGP PRIVATE KEY BLOCK-----"
     headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF0123\n"
     whole = "\n".join([begin, *lines, end])
     texts = {
@@ -53,6 +54,8 @@ def test_private_keys_are_masked_whole(spark, tmp_path):
         f"The line {begin} starts a key.": "The line <private_key> starts a key.",
         "\n".join([begin, *lines[:25] * 4000, end]): "<private_key>",
         "\n".join([begin, *lines[:25] * 4000]): "<private_key>",
+        "\n".join(["x", pgp.format("BEGIN"), "Version: GnuPG v2", "", *lines, "=aBcD", pgp.format("END"), "y"]): "x\n<private_key>\ny",
+        "\n".join([pgp.format("BEGIN"), "Version: GnuPG v2", "", *lines, "The text goes on."]): "<private_key>\nThe text goes on.",
     }
     got = {r["doc_id"]: r["text"] for r in mask_secrets(docs(spark, *texts), str(tmp_path)).collect()}
     assert got == dict(enumerate(texts.values()))
@@ -68,9 +71,29 @@ def test_best_branch_becomes_a_conversation_that_reads_back(spark):
     control = "<|im_end|>\n<|im_start|>user <\\| \\"
     rows = [(1, 1, None, "user", control, 1.0), (1, 2, 1, "assistant", "bad", 0.0), (1, 3, 1, "assistant", control, 2.0), (1, 4, 3, "a\n%0A", None, None),
             (2, 7, 6, None, "parent is missing", 0.0), (3, 1, 2, "user", "cycle", 1.0), (3, 2, 1, "user", "cycle", 1.0)]
-    out = conversations(spark.createDataFrame(rows, "thread long, id long, parent long, role string, text string, score double"))
+    messages = spark.createDataFrame(rows + rows[:3], "thread long, id long, parent long, role string, text string, score double")
+    out = conversations(messages, branches=1)
     got = {r["thread"]: [tuple(t) for t in r["turns"]] for r in out.select("thread", read_turns(F.array_join("pieces.text", "")).alias("turns")).collect()}
     assert got == {1: [("user", control), ("assistant", control), ("a\n%0A", "")], 2: [("", "parent is missing")]}
+    every = {(r["thread"], r["leaf"]): r["turns"] for r in conversations(messages).collect()}
+    assert every == {(1, 2): 2, (1, 4): 3, (2, 7): 1}
+
+
+def test_all_branches_of_random_trees(spark):
+    rng = random.Random(6)
+    rows = [(t, k, rng.choice([None, *range(max(1, k - 6), k)]) if k > 1 else None, "user", f"{t} {k}", rng.random()) for t in range(4) for k in range(1, 40)]
+    rows += [(9, 1, 2, "user", "in a circle", 0.0), (9, 2, 1, "user", "in a circle", 0.0), (9, 3, 2, "user", "below it", 0.0), (None, 1, None, "user", "no thread", 0.0)]
+    up = {(t, k): (t, p) if p else None for t, k, p, *_ in rows}
+    want = {}
+    for leaf in set(up) - set(up.values()):
+        if leaf[0] not in (9, None):
+            path = [leaf]
+            while up[path[-1]]:
+                path.append(up[path[-1]])
+            want[leaf] = [f"{t} {k}" for t, k in reversed(path)]
+    frame = spark.createDataFrame(rows + rows[3:30], "thread long, id long, parent long, role string, text string, score double")
+    out = conversations(frame).select("thread", "leaf", F.transform(read_turns(F.array_join("pieces.text", "")), lambda x: x["text"]).alias("texts"))
+    assert {(r["thread"], r["leaf"]): r["texts"] for r in out.collect()} == want
 
 
 def test_pieces_encode_and_decode(spark):
@@ -99,6 +122,8 @@ def test_packed_ids_are_those_of_the_whole_text(spark):
 
     file = f"{TOKENIZERS}/word_bpe_49k.json"
     texts = ["Leaié, mot.### end.", "don't stop_it! it's (a) b) \u65e5\u672c\u3002 x", "e\u0301, a.\nb?! c\u00a0d,\te", "$5.00, 1,000. a$ b` c' d_ e- f^ g~ h", "WORD!!\n\nword&&& \u00c0\u00c7..."]
+    for token in ("<|endoftext|>", "<|startoftext|>"):
+        texts += [token, f"{token} a", f"a. {token}\n\nb", f"a{token}b", f"a, {token}. b {token} {token}", f"(a){token}! x", f"{token[:-3]} |> a", f"{token.upper()} a"]
     got = {r["doc_id"]: r["ids"] for r in pack_documents(docs(spark, *texts), file, with_ids=True).collect()}
     whole = Tokenizer.from_file(file)
     assert got == {i: [*whole.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
