@@ -29,7 +29,7 @@ MAX_WORDS = 5
 #: some infrequent ones are counted in vain.
 FLAG_BITS = 27
 #: Suffixes that a task sorts.
-SORTED_TOGETHER = 2_000_000
+SORTED_TOGETHER = 500_000
 #: Phrases of one language that are ranked apart before the best of them are ranked together.
 RANKED_APART = 64
 
@@ -47,7 +47,8 @@ def hashed_words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
     data, offsets = flat_text(batch.column("text"))
     names = batch.column("lang").dictionary_encode()
     name_bytes, name_ends = flat_text(names.dictionary)
-    languages = SubstringHashes(name_bytes).of(name_ends[:-1], name_ends[1:])[names.indices.to_numpy()] if len(batch) else np.zeros(0, np.uint64)
+    # Mixed once more, or the word "de" in Spanish would have the key of "es" in German.
+    languages = mix(SubstringHashes(name_bytes).of(name_ends[:-1], name_ends[1:]))[names.indices.to_numpy()] if len(batch) else np.zeros(0, np.uint64)
     for first, end in steps(offsets):
         part, bounds = data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         starts, ends = word_spans(part, bounds, _WORD)

@@ -33,7 +33,7 @@ def counted(docs, least, best):
 @pytest.fixture(scope="module")
 def docs():
     rng = random.Random(8)
-    vocabulary = ["a", "B", "the", "é", "É", " x", "(q)", "zz", "Σ", "\U0001f600", *[f"w{k}" for k in range(60)]]
+    vocabulary = ["a", "fr", "en", "und", "B", "the", "é", "É", " x", "(q)", "zz", "Σ", "\U0001f600", *[f"w{k}" for k in range(60)]]
     weights = [1 / (k + 1) for k in range(len(vocabulary))]
     fixed = ["the red fox runs home today", "New York", "a b a b a b a"]
     out = [("en", None), (None, ""), ("en", " .,\n"), ("", "one two")]
