@@ -12,11 +12,12 @@ steps, each of which keeps every linked pair together:
 3. Each list is scanned once, as a stream. Its members are tied to the member
    with the fewest rarer shingles, never to each other, so a list of n sets
    gives n rows.
-4. The sets around one such centre are compared by short signatures. A set
-   close to an earlier one stands aside; all others become centres themselves.
-   By the triangle inequality, linked sets stay in one neighbourhood. Many sets
-   around one centre are dealt into blocks: each finds centres of its own, which
-   then meet the sets of all blocks.
+4. The sets around one such centre are compared by short bitmaps. A set close
+   to an earlier one stands aside; all others become centres themselves. Bitmaps
+   differ in no more places than their sets do, and their distance obeys the
+   triangle inequality, so linked sets always stay in one neighbourhood. Many
+   sets around one centre are dealt into blocks: each finds centres of its own,
+   which then meet the sets of all blocks.
 5. Within a neighbourhood, whole sets are intersected by block matrix products.
 
 Copies of one set are a single node throughout, whatever their number.
@@ -41,9 +42,10 @@ SHINGLE_WORDS = 5
 #: Counters of the sketch that orders shingles; its size doesn't grow with the data.
 SKETCH_BITS = 20
 SKETCH_SLICES = 16
-SIGNATURE_BYTES = 256
-#: Signature similarity from which a set stands aside for a centre, and from which it belongs to its neighbourhood.
-ASIDE, NEAR = 0.80, 0.45
+#: Smallest and largest bitmap of a set, as powers of two; between them it has four to eight bits a shingle.
+LEAST_BITS, MOST_BITS = 9, 17
+#: A set stands aside for a centre if it differs from it by no more than this part of the centre's size.
+ASIDE = 0.2
 #: What it costs to compare two members of a list, in rows of the index.
 COMPARE_COST = 16
 #: Shingles and sets of one block, about; more are compared block by block.
@@ -83,10 +85,10 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """The smallest shingle of each of 256 groups, as one byte; 0 stands for none."""
-    out = np.zeros(SIGNATURE_BYTES, np.uint8)
-    out[(shingles % SIGNATURE_BYTES)[::-1]] = ((shingles >> np.uint64(8)) % np.uint64(255) + np.uint64(1))[::-1]
-    return out.tobytes()
+    """The set's size (8 bytes) and a bitmap in which every shingle flips one bit."""
+    bits = 1 << min(MOST_BITS, max(LEAST_BITS, (4 * len(shingles) - 1).bit_length()))
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return len(shingles).to_bytes(8, "little") + np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,15 +224,52 @@ def tie_to_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
 
 
-def alike(signatures: np.ndarray, one: np.ndarray) -> np.ndarray:
-    """Estimated similarity of each signature to one."""
-    filled = ((signatures | one) > 0).sum(1)
-    return ((signatures == one) & (one > 0)).sum(1) / np.maximum(filled, 1)
+class Bitmaps:
+    """The signatures of many sets, to find those that may lie near a centre.
 
+    Two linked sets differ in at most (1 - t) / t shingles for each one of either, with t the
+    threshold. If one of them stands aside for a centre, the other is hence at most that much
+    farther from it, in bitmaps of any one width. Wider bitmaps are folded to the width compared.
+    """
 
-def marks_of(table: pa.Table) -> np.ndarray:
-    """The signatures of a table, a row each."""
-    return np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE_BYTES)
+    def __init__(self, signatures: list[bytes], percent: int):
+        self.signatures = signatures
+        self.size = np.array([int.from_bytes(x[:8], "little") for x in signatures], np.int64)
+        self.width = np.array([len(x) - 8 for x in signatures], np.int64)
+        self.gap = (100 - percent) / percent
+        #: Sizes of sets in question are at most this factor from the centre's, and widths at most ``spread``.
+        self.ratio = 100 / ((1 - ASIDE) * percent) + 1e-9
+        self.spread = 1 << math.ceil(math.log2(self.ratio))
+        self.folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def at(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows whose bitmaps can be compared at ``width`` bytes, in order, and these bitmaps."""
+        if width not in self.folded:
+            rows, maps = [np.zeros(0, np.int64)], [np.zeros((0, width), np.uint8)]
+            for wide in np.unique(self.width[(self.width >= width) & (self.width <= width * self.spread ** 2)]).tolist():
+                rows.append(np.flatnonzero(self.width == wide))
+                part = np.frombuffer(b"".join(self.signatures[i][8:] for i in rows[-1]), np.uint8).reshape(-1, wide)
+                while part.shape[1] > width:
+                    part = part[:, :part.shape[1] // 2] ^ part[:, part.shape[1] // 2:]
+                maps.append(part)
+            order = np.argsort(np.concatenate(rows))
+            self.folded[width] = np.concatenate(rows)[order], np.concatenate(maps)[order].view(np.uint64 if width % 8 == 0 else np.uint8)
+        return self.folded[width]
+
+    def around(self, centre: bytes, first: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Rows from ``first`` on that belong to the centre's neighbourhood, and those of them that stand aside for it."""
+        size, width = int.from_bytes(centre[:8], "little"), (len(centre) - 8) // self.spread
+        own = np.frombuffer(centre, np.uint8, offset=8)
+        while len(own) > width:
+            own = own[:len(own) // 2] ^ own[len(own) // 2:]
+        rows, maps = self.at(width)
+        start = np.searchsorted(rows, first)
+        rows = rows[start:]
+        apart = np.bitwise_count(maps[start:] ^ own.view(maps.dtype)).sum(1, dtype=np.int64)
+        sizes = self.size[rows]
+        near = (apart <= ASIDE * size + self.gap * sizes + 1e-6) & (sizes <= size * self.ratio) & (size <= sizes * self.ratio)
+        aside = near & (apart <= ASIDE * size) & (sizes >= (1 - ASIDE) * size) & (size >= (1 - ASIDE) * sizes)
+        return rows[near], rows[aside]
 
 
 def tie(nodes: np.ndarray, root: np.ndarray, one: int, near: np.ndarray) -> list[tuple[int, int]]:
@@ -243,57 +282,67 @@ def tie(nodes: np.ndarray, root: np.ndarray, one: int, near: np.ndarray) -> list
     return ties
 
 
-def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties (a, b) within each cell, at most one or two for each member.
+def neighbourhoods(percent: int):
+    """A task that gives ties (a, b) within each cell, at most one or two for each member.
 
     Where the cell is only one block of its centre's members, those that didn't stand aside follow, as ``a`` with ``centre``.
     """
-    for table in sorted_groups(batches, "cell"):
-        nodes, marks = table.column("node").to_numpy(), marks_of(table)
-        root = np.arange(len(nodes))
-        aside = np.zeros(len(nodes), bool)
-        ties = []
-        for k in range(len(nodes)):
-            if aside[k] or k == len(nodes) - 1:
-                continue
-            score = alike(marks[k + 1:], marks[k])
-            ties += tie(nodes, root, k, k + 1 + np.flatnonzero(score >= NEAR))
-            aside[k + 1:] |= score >= ASIDE
-        if ties:
-            a, b = np.array(ties, np.int64).T
-            yield pa.record_batch([a, b, pa.nulls(len(a), pa.int64())], ["a", "b", "centre"])
-        part = ~aside & (table.column("blocks").to_numpy() > 1)
-        if part.any():
-            yield pa.record_batch([nodes[part], nodes[part], table.column("centre").to_numpy()[part]], ["a", "b", "centre"])
-
-
-def meet_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties between the centres (``leads``) and the other sets of each cell."""
-    for table in sorted_groups(batches, "cell"):
-        nodes, marks = table.column("node").to_numpy(), marks_of(table)
-        leads = table.column("leads").to_numpy(zero_copy_only=False).astype(bool)
-        root = np.arange(len(nodes))
-        members = np.flatnonzero(~leads)
-        others, ties = marks[members], []
-        for k in np.flatnonzero(leads):
-            ties += tie(nodes, root, k, members[alike(others, marks[k]) >= NEAR])
-        if ties:
-            a, b = np.array(ties, np.int64).T
-            yield pa.record_batch([a, b], ["a", "b"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in sorted_groups(batches, "cell"):
+            nodes, marks = table.column("node").to_numpy(), Bitmaps(table.column("signature").to_pylist(), percent)
+            root = np.arange(len(nodes))
+            aside = np.zeros(len(nodes), bool)
+            ties = []
+            for k in range(len(nodes) - 1):
+                if not aside[k]:
+                    near, close = marks.around(marks.signatures[k], k + 1)
+                    ties += tie(nodes, root, k, near)
+                    aside[close] = True
+            if ties:
+                a, b = np.array(ties, np.int64).T
+                yield pa.record_batch([a, b, pa.nulls(len(a), pa.int64())], ["a", "b", "centre"])
+            part = ~aside & (table.column("blocks").to_numpy() > 1)
+            if part.any():
+                yield pa.record_batch([nodes[part], nodes[part], table.column("centre").to_numpy()[part]], ["a", "b", "centre"])
+    return run
+
+
+def meet_centres(percent: int):
+    """A task that gives ties between the centres (``leads``) and the other sets of each cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in sorted_groups(batches, "cell"):
+            nodes, signatures = table.column("node").to_numpy(), table.column("signature").to_pylist()
+            leads = table.column("leads").to_numpy(zero_copy_only=False).astype(bool)
+            root = np.arange(len(nodes))
+            members = np.flatnonzero(~leads)
+            others, ties = Bitmaps([signatures[i] for i in members], percent), []
+            for k in np.flatnonzero(leads):
+                ties += tie(nodes, root, k, members[others.around(signatures[k])[0]])
+            if ties:
+                a, b = np.array(ties, np.int64).T
+                yield pa.record_batch([a, b], ["a", "b"])
+    return run
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written and read again, so that Spark knows their size and broadcasts them only if they are small."""
+    path = f"{run_dir(rows.sparkSession, 'blocks')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def member_blocks(ties: DataFrame, signatures: DataFrame, most: int) -> DataFrame:
     """``ties`` (node, centre) with their signature, in cells of about ``most`` members of one centre."""
-    blocks = ties.groupBy("centre").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks")).where("blocks > 1")
-    around = ties.join(signatures, "node").join(F.broadcast(blocks), "centre", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    blocks = stored(ties.groupBy("centre").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks")).where("blocks > 1"))
+    around = ties.join(signatures, "node").join(blocks, "centre", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     around = around.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     return around.withColumn("cell", F.xxhash64("centre", "block"))
 
 
 def centre_blocks(around: DataFrame, found: DataFrame, most: int) -> DataFrame:
     """Cells in which about ``most`` of the centres ``found`` (node, centre) meet one block of ``around``; together all meet all."""
-    parts = found.groupBy("centre").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
-    around = around.where("blocks > 1").join(F.broadcast(parts), "centre")
+    parts = stored(found.groupBy("centre").agg(F.ceil(F.count("*") / most).cast("int").alias("parts")))
+    around = around.where("blocks > 1").join(parts, "centre")
     leads = around.join(found, ["node", "centre"], "left_semi").withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int"))
     leads = leads.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = around.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -301,21 +350,21 @@ def centre_blocks(around: DataFrame, found: DataFrame, most: int) -> DataFrame:
     return leads.select(cell, "node", "signature", F.lit(True).alias("leads")).union(members.select(cell, "node", "signature", F.lit(False)))
 
 
-def close_ties(ties: DataFrame, signatures: DataFrame, folder: str, most: int = BLOCK_SETS) -> DataFrame:
+def close_ties(ties: DataFrame, signatures: DataFrame, folder: str, percent: int = 75, most: int = BLOCK_SETS) -> DataFrame:
     """Ties (a, b) that keep linked sets together, for sets (node) around each centre.
 
     No task holds more than about ``most`` sets and as many centres at once.
     """
     around = member_blocks(ties, signatures, most)
     around.repartition("cell").sortWithinPartitions("cell", "node") \
-        .mapInArrow(neighbourhoods, "a long, b long, centre long").write.parquet(f"{folder}/near")
+        .mapInArrow(neighbourhoods(percent), "a long, b long, centre long").write.parquet(f"{folder}/near")
     near = ties.sparkSession.read.parquet(f"{folder}/near")
     found = near.where("centre is not null").select(F.col("a").alias("node"), "centre")
     near = near.where("centre is null").select("a", "b")
     if found.isEmpty():
         return near
     cells = centre_blocks(around, found, most).repartition("cell").sortWithinPartitions("cell", "node")
-    return near.union(cells.mapInArrow(meet_centres, "a long, b long"))
+    return near.union(cells.mapInArrow(meet_centres(percent), "a long, b long"))
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -395,7 +444,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, most: int = BLOCK_SETS)
 
     sets = texts.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.count("*").alias("copies"), F.max("size").alias("size"))
-    groups = components(close_ties(ties, sets.select("node", "signature"), folder, most), f"{folder}/neighbourhoods")
+    groups = components(close_ties(ties, sets.select("node", "signature"), folder, percent, most), f"{folder}/neighbourhoods")
 
     members = groups.join(sets.drop("signature"), "node").withColumnRenamed("root", "hood")
     blocks = members.groupBy("hood").agg(F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / most)).cast("int").alias("blocks"))

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tessera.llm.jaccard_join import centre_blocks, keep_one_each, member_blocks, near_duplicates
+from tessera.llm.jaccard_join import ASIDE, Bitmaps, centre_blocks, keep_one_each, member_blocks, near_duplicates, signature
 from tessera.llm.repeated_passages import remove_repeats, without_repeats
 
 
@@ -78,3 +79,28 @@ def test_removed_bytes_equal_those_of_all_strings(spark, texts):
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(none).count() == remove_repeats(none).count() == 0
+
+
+@pytest.mark.parametrize("size", [12, 40, 300, 3000])
+def test_linked_sets_stay_around_one_centre(size):
+    """A set at the very limit of standing aside, and one linked to it at the very threshold, on the far side of the centre."""
+    rng = np.random.default_rng(size)
+    for _ in range(300):
+        hashes = rng.integers(0, 2**64, 3 * size, np.uint64)
+        centre, swapped = hashes[:size], int(size * ASIDE / 2)
+        aside = np.concatenate([centre[swapped:], hashes[size:size + swapped]])
+        other = size // 7  # of sets of one size, 1/7 changed elements give a similarity of 3/4
+        linked = np.concatenate([aside[:size - swapped - other], aside[size - swapped:], hashes[2 * size:2 * size + other]])
+        assert 100 * len(np.intersect1d(aside, linked)) >= 75 * len(np.union1d(aside, linked))
+        marks = Bitmaps([signature(np.sort(x)) for x in (aside, linked, rng.integers(0, 2**64, size, np.uint64))], 75)
+        near, close = marks.around(signature(np.sort(centre)))
+        assert near.tolist() == [0, 1] and 0 in close
+
+
+def test_sets_of_different_widths_are_compared():
+    rng = np.random.default_rng(1)
+    for size in (120, 128, 129, 500, 513, 40_000):
+        large = rng.integers(0, 2**64, size, np.uint64)
+        small = large[:-(-3 * size // 4)]
+        for a, b in ((large, small), (small, large)):
+            assert Bitmaps([signature(np.sort(a))], 75).around(signature(np.sort(b)))[0].tolist() == [0]
