@@ -1,8 +1,9 @@
 """Exact top-k search for the largest inner products, with two cover trees.
 
 Queries and candidates of a block are both put in a cover tree: every node holds
-points within its radius around one of them, and its children halve that radius.
-A pair of nodes is dropped when no product between them can reach the worst k-th
+points within its radius around one of them. Its children are centred on points
+far from each other, until they halve that radius or there are enough of them, and
+each point goes to the nearest. A pair of nodes is dropped when no product between them can reach the worst k-th
 score of the queries in it.
 """
 
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from tessera.llm.arrow_text import sorted_groups
 from tessera.llm.vector_cells import best, block, cells
 
-#: Points below which a node isn't split.
-LEAF = 64
+#: Points up to which a node is split only where they form clusters, its most children, and the most levels of a tree.
+LEAF, FAN, LEVELS = 256, 16, 64
 
 
 @dataclass
@@ -32,21 +33,26 @@ class Node:
     children: list["Node"] = field(default_factory=list)
 
 
-def cover_tree(x: np.ndarray, points: np.ndarray) -> Node:
-    """A tree over rows ``points`` of x. A node that would fall apart into nearly single points stays whole."""
-    centre = x[points[0]]
-    far = np.sqrt(np.maximum(0, ((x[points] - centre) ** 2).sum(1)))
-    node = Node(centre, float(np.linalg.norm(centre)), float(far.max()), points)
-    if len(points) <= LEAF or not node.radius:
+def cover_tree(x: np.ndarray, points: np.ndarray, levels: int = LEVELS) -> Node:
+    """A tree over rows ``points`` of x, the first of which is its centre."""
+    rows = x[points]
+    apart = ((rows - rows[0]) ** 2).sum(1)
+    node = Node(rows[0], float(np.linalg.norm(rows[0])), float(np.sqrt(apart.max())), points)
+    if len(points) < 8 or not node.radius or not levels:
         return node
-    rest, groups = points, []
-    while len(rest):
-        near = ((x[rest] - x[rest[0]]) ** 2).sum(1) <= (node.radius / 2) ** 2
-        groups.append(rest[near])
-        rest = rest[~near]
-        if len(groups) > len(points) // 8:
-            return node
-    node.children = [cover_tree(x, g) for g in groups]
+    group = np.zeros(len(points), int)
+    centres = [0]
+    while len(centres) < FAN and apart.max() > (node.radius / 2) ** 2:
+        centres.append(int(apart.argmax()))
+        to_new = ((rows - rows[centres[-1]]) ** 2).sum(1)
+        nearer = to_new < apart
+        group[nearer], apart[nearer] = len(centres) - 1, to_new[nearer]
+    clustered = apart.max() <= (node.radius / 2) ** 2 and len(centres) <= len(points) // 4
+    if len(points) <= LEAF and not clustered:
+        return node
+    for k, centre in enumerate(centres):
+        others = np.flatnonzero(group == k)
+        node.children.append(cover_tree(x, points[np.append(centre, others[others != centre])], levels - 1))
     return node
 
 
@@ -57,6 +63,8 @@ class Search:
         self.q, self.x, self.own, self.k = q, x, own, k
         self.score = np.full((len(q), k), -np.inf)
         self.row = np.full((len(q), k), len(x))
+        #: Products computed, to tell how much was pruned.
+        self.products = 0
 
     def bound(self, a: Node, b: Node) -> float:
         """No product of points of a and b is larger."""
@@ -78,7 +86,12 @@ class Search:
         for at in range(0, len(queries), 256):
             mine = queries[at:at + 256]
             scores = self.q[mine] @ self.x[rows].T
+            self.products += scores.size
             scores[self.own[rows] == self.own[len(self.x) + mine][:, None]] = -np.inf
+            better = scores.max(1) >= self.score[mine, -1]
+            mine, scores = mine[better], scores[better]
+            if not len(mine):
+                continue
             score = np.concatenate([self.score[mine], scores], 1)
             row = np.concatenate([self.row[mine], np.broadcast_to(rows, scores.shape)], 1)
             least = -np.partition(-score, self.k - 1, axis=1)[:, self.k - 1]
@@ -109,7 +122,8 @@ def largest_products(vectors: DataFrame, every: int = 50, k: int = 5, steps: int
     Each component x counts as floor(``steps`` * x), so scores are whole numbers (exact below 2**53).
     ``vectors`` has vec_id (long) and embedding. Returns query_id, rank (from 1), vec_id and score; ties
     go to the smaller vec_id. Vectors that are null, empty or hold null or non-finite components take no
-    part. Rows with the query's own id are not its candidates.
+    part. Rows with the query's own id are not its candidates. Repeated rows count once; rows that share
+    an id but not the vector are different rows. An empty table gives no rows.
     """
     pairs = cells(vectors, F.lit(True), F.col("vec_id") % every == 0)
     pairs = pairs.withColumn("vector", F.transform("vector", lambda x: F.floor(x * steps).cast("double")))

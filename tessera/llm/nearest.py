@@ -38,13 +38,14 @@ def nearest_in_cells(k: int):
                 continue
             small, scale, error = quantise(x)
             size = np.linalg.norm(small * scale[:, None], axis=1)
-            small = small.astype(np.float32)  # products of whole numbers stay exact below 1,000 components
+            exact_type = np.float32 if x.shape[1] * 127 ** 2 < 2 ** 24 else np.float64  # holds sums of products exactly
+            small = small.astype(exact_type)
             out = []
             for at in range(0, len(q), 256):
                 part, part_ids = q[at:at + 256], query_ids[at:at + 256]
                 own, own_scale, own_error = quantise(part)
                 own_size = np.linalg.norm(own * own_scale[:, None], axis=1)
-                products = (own.astype(np.float32) @ small.T).astype(np.float64) * own_scale[:, None] * scale
+                products = (own.astype(exact_type) @ small.T).astype(np.float64) * own_scale[:, None] * scale
                 distance = np.sqrt(np.maximum(0, own_size[:, None] ** 2 + size ** 2 - 2 * products))
                 bound = own_error[:, None] + error + SLACK * (own_size[:, None] + size)
                 same = part_ids[:, None] == ids
@@ -68,6 +69,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> Dat
     rank (from 1), vec_id and score; ties go to the smaller vec_id, and a query gets all
     candidates if there are fewer than k. Vectors that are null, all zeros or hold null or
     non-finite components take no part. Rows with the query's own id are not its candidates.
+    Repeated rows count once; rows that share an id but not the vector are different rows. An
+    empty table gives no rows.
     """
     usable = F.exists("vector", lambda x: x != 0)
     pairs = cells(vectors, usable, F.col("vec_id") % every == 0)

@@ -17,7 +17,8 @@ def cells(vectors: DataFrame, usable: Column, asks: Column) -> DataFrame:
     ``vectors`` has vec_id and embedding; rows that are not ``usable``, null or hold a
     null or non-finite component are left out, and vectors only meet others of their
     length. Every query meets every candidate in exactly one cell. Queries are repeated
-    for each candidate block and the other way round, never paired row by row.
+    for each candidate block and the other way round, never paired row by row. Repeated
+    rows share their cells and follow each other there.
     """
     vector = F.col("embedding").cast("array<double>")
     whole = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -30,16 +31,19 @@ def cells(vectors: DataFrame, usable: Column, asks: Column) -> DataFrame:
              vectors.where("asks").withColumn("y", F.pmod(spread, F.lit(high))).withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(wide - 1))))]
     rows = [d.select(F.xxhash64(F.size("vector"), F.col("x").cast("long"), F.col("y").cast("long")).alias("cell"),
                      F.lit(side).alias("side"), "vec_id", "vector") for side, d in enumerate(sides)]
-    return rows[0].union(rows[1]).repartition("cell").sortWithinPartitions("cell", "side", "vec_id")
+    return rows[0].union(rows[1]).repartition("cell").sortWithinPartitions("cell", "side", "vec_id", "vector")
 
 
 def block(table: pa.Table, side: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and matrix of one side of a cell."""
+    """Ids and matrix of one side of a cell, with repeated rows once."""
     mine = table.filter(pa.compute.equal(table.column("side"), side)).combine_chunks()
     ids = mine.column("vec_id").to_numpy()
     if not len(ids):
         return ids, np.zeros((0, 1))
-    return ids, mine.column("vector").chunk(0).flatten().to_numpy().reshape(len(ids), -1)
+    x = mine.column("vector").chunk(0).flatten().to_numpy().reshape(len(ids), -1)
+    again = np.flatnonzero(ids[1:] == ids[:-1]) + 1
+    again = again[(x[again] == x[again - 1]).all(1)]
+    return (np.delete(ids, again), np.delete(x, again, 0)) if len(again) else (ids, x)
 
 
 def best(found: DataFrame, k: int, descending: bool) -> DataFrame:
