@@ -264,3 +264,16 @@ def countries_by_suppliers(spark: SparkSession, source: str) -> DataFrame:
     numbered = consecutive_ids(counts, [-F.col("suppliers"), F.col("supplier_country")], "position")
     return numbered.select(F.col("position").cast("int"), "supplier_country", "suppliers")
 
+
+
+def bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Products that share an order, and how much more often they do than by chance (lift)."""
+    held = read_table(spark, source, "shop_order_lines").select("order_id", "product_id").where(
+        "order_id IS NOT NULL AND product_id IS NOT NULL").distinct()
+    orders = held.agg(F.count_distinct("order_id")).first()[0]
+    pairs = (held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    each = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    return (pairs.join(each.toDF("product_a", "orders_a"), "product_a").join(each.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
