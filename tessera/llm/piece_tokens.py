@@ -9,6 +9,7 @@ difference between the two would show in the result.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.word_cache import WordEncoder
 
@@ -86,8 +88,9 @@ def encode_task(model: bytes, threads: int, with_ids: bool):
                     [batch.column("doc_id").slice(at, rows), pa.array(np.diff(bounds)),
                      pa.array([zlib.crc32(ids[a:b].astype("<u4")) for a, b in cuts], pa.int64()),
                      pa.array(verdicts & 1 == 1), pa.array(verdicts & 2 == 2),
-                     pa.array([ids[a:b] if with_ids else None for a, b in cuts], pa.list_(pa.int64()))],
-                    ["doc_id", "n_tokens", "ids_crc32", "same_as_sentencepiece", "decodes_back", "ids"])
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int64())) if with_ids else pa.nulls(rows, pa.list_(pa.int64())),
+                     batch.column("text").slice(at, rows)],
+                    ["doc_id", "n_tokens", "ids_crc32", "same_as_sentencepiece", "decodes_back", "ids", "text"])
                 at += rows
     return run
 
@@ -97,29 +100,54 @@ def encode_texts(docs: DataFrame, model_file: str, threads: int = 1, with_ids: b
 
     ``docs`` has doc_id (long) and text; other columns are ignored. The model file is read here, not by the
     tasks; ``threads`` are used by each task. Returns doc_id, n_tokens, ids_crc32 (little-endian unsigned 32-bit
-    ids), same_as_sentencepiece, decodes_back and ids. Null and empty texts have no tokens.
+    ids), same_as_sentencepiece, decodes_back (both looked at word by word), ids and text. Null and empty texts have no tokens.
     """
     with open(model_file, "rb") as file:
         model = file.read()
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return docs.mapInArrow(encode_task(model, threads, with_ids), "doc_id long, n_tokens long, ids_crc32 long, "
-                           "same_as_sentencepiece boolean, decodes_back boolean, ids array<long>")
+                           "same_as_sentencepiece boolean, decodes_back boolean, ids array<long>, text string")
 
 
-def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
-    """doc_id and text of rows with doc_id and ``ids``; null ids give an empty text."""
+def piece_bytes(tokenizer) -> pa.Array:
+    """What each token stands for in a text."""
+    ids = range(tokenizer.get_vocab_size())
+    texts = tokenizer.decode_batch([[k] for k in ids], skip_special_tokens=False)
+    single = [re.fullmatch("<0x([0-9A-F]{2})>", tokenizer.id_to_token(k)) for k in ids]
+    return pa.array([bytes.fromhex(b[1]) if b else t.encode() for b, t in zip(single, texts)], pa.large_binary())
+
+
+def joined_pieces(pieces: pa.Array, column: pa.Array) -> pa.Array:
+    """The text of each list of ids in ``column``; raises ArrowInvalid if single bytes don't make up letters."""
+    found = pieces.take(column.flatten())
+    bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    data = found.buffers()[2] or pa.py_buffer(b"")
+    return pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends[bounds]), data]).cast(pa.large_string())
+
+
+def decode_texts(encoded: DataFrame, model_file: str, column: str = "text") -> DataFrame:
+    """The rows of ``encoded`` with the text of their ``ids`` in ``column``, in place of one of that name; null ids give an empty text."""
     with open(model_file, "rb") as file:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = rebuild(model)
+        pieces = piece_bytes(tokenizer)
         for batch in batches:
-            texts = tokenizer.decode_batch([x or [] for x in batch.column("ids").to_pylist()], skip_special_tokens=False)
-            yield pa.record_batch([batch.column("doc_id"), pa.array([t[1:] for t in texts], pa.string())], ["doc_id", "text"])
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+            try:
+                texts = joined_pieces(pieces, batch.column("ids"))
+            except pa.ArrowInvalid:
+                texts = pa.array(tokenizer.decode_batch([x or [] for x in batch.column("ids").to_pylist()], skip_special_tokens=False), pa.large_string())
+            yield pa.record_batch([*batch.columns, pc.utf8_slice_codeunits(texts, 1).cast(pa.string())], [*batch.schema.names, column])
+    rows = encoded.drop(column)
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(column, T.StringType())]))
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Number and digest of every document's tokens, and whether both checks hold."""
+    """Every document's tokens with their number and digest, whether SentencePiece gives the same, and whether the whole text comes back from them."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), file, with_ids=False).drop("ids")
+    threads = int(spark.conf.get("spark.task.cpus", "1"))
+    decoded = decode_texts(encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), file, threads), file, "decoded")
+    return decoded.select("doc_id", "n_tokens", "ids_crc32", "same_as_sentencepiece",
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back"), "ids")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.licences import find_licences
 from tessera.llm.packing import pack_documents, plan
-from tessera.llm.piece_tokens import decode_texts, encode_texts
+from tessera.llm.piece_tokens import decode_texts, encode_texts, encoded_documents
 from tessera.llm.quality import quality_scores, repeated_shares
 from tessera.llm.secrets import BASE_RULES, Rule, SecretLedger, find_secrets, mask_secrets
 from tessera.llm.threads import conversations, read_turns
@@ -104,6 +104,17 @@ def test_pieces_encode_and_decode(spark):
     assert {r["doc_id"]: r["text"] for r in decode_texts(encoded, f"{TOKENIZERS}/piece_bpe_32k.model").collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_encoded_documents_hold_the_ids_of_whole_texts(spark, tmp_path):
+    from sentencepiece import SentencePieceProcessor
+
+    texts = [None, "", " two  spaces ", "a\nb\t日本 \U0001f600 <s>", "word " * 50]
+    docs(spark, *texts).write.parquet(f"{tmp_path}/documents.parquet")
+    plain = SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
+    rows = encoded_documents(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["ids"] for r in rows} == {i: plain.encode(t or "") for i, t in enumerate(texts)}
+    assert all(r["decodes_back"] and r["n_tokens"] == len(r["ids"]) for r in rows)
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = random.Random(1)
     rows = docs(spark, None, "", *["Word, w. x " * rng.randrange(40) for _ in range(200)])
