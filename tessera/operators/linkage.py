@@ -2,17 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import comb
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import write_and_read
 
+#: Names of one block that are compared one by one.
+FEW = 64
+#: Ways to leave letters out of a name that are listed; names with more of them are long.
+MOST_WAYS = 1000
+
 
 def similar_spellings(names: DataFrame, max_edits: int) -> DataFrame:
     """(block, name, other): different names of one ``block`` that are at most ``max_edits`` insertions, deletions and replacements apart.
 
-    ``names`` has distinct (block, name). A name is cut into ``max_edits`` + 1 parts. So few edits leave one part of the shorter name as it
-    is, and the longer name holds it near the same place. Only names that share such a part are compared letter by letter.
+    ``names`` has distinct (block, name). The names of a small block are all compared. In a large one, names are compared letter by
+    letter only if they become equal by leaving out up to ``max_edits`` letters of each, or, if they are long, if they share a part.
+    """
+    sizes = names.groupBy("block").agg(F.count("*").alias("names")).where("names > 1")
+    shared = names.join(sizes, "block")
+    few, many = (shared.where(c).drop("names") for c in (F.col("names") <= FEW, F.col("names") > FEW))
+    size, short = F.length("name"), max(n for n in range(MOST_WAYS) if comb(n, max_edits) <= MOST_WAYS)
+    pairs = (few.join(few.withColumnRenamed("name", "other"), "block")
+             .union(sharing_letters(many.where(size <= short + max_edits), max_edits))
+             .union(sharing_parts(many.where(size > short), max_edits)))
+    ordered = (size > F.length("other")) | ((size == F.length("other")) & (F.col("name") > F.col("other")))
+    return pairs.where(ordered & (F.levenshtein("name", "other", max_edits) >= 0)).distinct()
+
+
+def sharing_letters(names: DataFrame, max_edits: int) -> DataFrame:
+    """(block, name, other): names of one block that become equal by leaving out up to ``max_edits`` letters of each, some of them repeatedly.
+
+    Names that are ``max_edits`` apart always do: each edit is undone by leaving out one letter in one or both of them.
+    """
+    def shorter(texts: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(texts, lambda t: F.when(F.length(t) > 0, F.transform(
+            F.sequence(F.lit(1), F.length(t)), lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))).otherwise(F.array(t)))))
+
+    left = [F.array("name")]
+    for _ in range(max_edits):
+        left.append(shorter(left[-1]))
+    keyed = names.select("block", "name", F.explode(F.array_distinct(F.transform(F.flatten(F.array(*left)), lambda t: F.xxhash64(t)))).alias("left"))
+    return keyed.join(keyed.withColumnRenamed("name", "other"), ["block", "left"]).select("block", "name", "other")
+
+
+def sharing_parts(names: DataFrame, max_edits: int) -> DataFrame:
+    """(block, name, other): names of one block that share one of ``max_edits`` + 1 parts, into which the shorter one is cut, near the same place.
+
+    So few edits leave one part of the shorter name as it is.
     """
     parts = max_edits + 1
     size = F.length("name")
@@ -27,8 +66,8 @@ def similar_spellings(names: DataFrame, max_edits: int) -> DataFrame:
         transform(sequence(-{max_edits}, {max_edits}), d -> struct(n AS size, k AS k, {begin('n', 'k')} + d AS at, {begin('n', '(k + 1)')} - {begin('n', 'k')} AS length))))))""")
     longer = names.select("block", "name", F.explode(near).alias("p")).where((F.col("p.at") >= 0) & (F.col("p.at") + F.col("p.length") <= size))
     longer = longer.select("block", "name", "p.size", "p.k", F.substring("name", F.col("p.at") + 1, F.col("p.length")).alias("part")).distinct()
-    pairs = longer.join(shorter, ["block", "size", "k", "part"]).where((size > F.length("other")) | (F.col("name") > F.col("other")))
-    return pairs.select("block", "name", "other").distinct().where(F.levenshtein("name", "other", max_edits) >= 0)
+    pairs = longer.join(shorter, ["block", "size", "k", "part"])
+    return pairs.select("block", "name", "other")
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:

@@ -33,8 +33,8 @@ def unify(cards: DataFrame, folder: str, max_edits: int = 2) -> DataFrame:
     contacts = known.where("name IS NOT NULL").select("card_id", "name", F.explode(F.array(
         F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("value")), F.struct(F.lit("email").alias("kind"), F.col("email").alias("value")))).alias("block")).where("block.value IS NOT NULL")
     contacts = write_and_read(contacts, f"{folder}/contacts")
-    first = contacts.groupBy("block", "name").agg(F.min("card_id").alias("first"))
-    same = contacts.join(first, ["block", "name"]).select(F.col("card_id").alias("a"), F.col("first").alias("b"))
+    first = write_and_read(contacts.groupBy("block", "name").agg(F.min("card_id").alias("first")), f"{folder}/first")
+    same = contacts.join(first, ["block", "name"]).where("card_id <> first").select(F.col("card_id").alias("a"), F.col("first").alias("b"))
     alike = (similar_spellings(first.select("block", "name"), max_edits).join(first, ["block", "name"]).withColumnRenamed("first", "a")
              .join(first.select("block", F.col("name").alias("other"), F.col("first").alias("b")), ["block", "other"]).select("a", "b"))
     roots = connected(same.union(alike), folder)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tessera.operators.linkage import connected
+from tessera.operators.linkage import connected, sharing_letters, similar_spellings
 from tessera.plans.guests import unify, unify_guests
 
 
@@ -61,6 +61,23 @@ def test_guests_are_those_of_all_pairs(spark, tmp_path, most):
     assert sorted(map(tuple, unify(frame, str(tmp_path), most).collect())) == plain(cards, most)
 
 
+@pytest.mark.parametrize("most", [0, 1, 2, 3])
+def test_large_blocks_give_all_similar_names(spark, most):
+    rng = random.Random(most)
+    names = sorted({"".join(rng.choice("ab") for _ in range(n)) for n in (0, 1, 2, 5, 6, 7, 8, 17, 18, 19, 20, 21, 43) for _ in range(12)} | {"ab" * 21 + x for x in ("", "a", "b", "aa", "abab")})
+    frame = spark.createDataFrame([(block, n) for block in (1, 2) for n in names] + [(3, "alone")], "block long, name string")
+    found = sorted(map(tuple, similar_spellings(frame, most).collect()))
+    want = [(block, a, b) for block in (1, 2) for a in names for b in names if (len(a), a) > (len(b), b) and abs(len(a) - len(b)) <= most and edits(a, b) <= most]
+    assert found == sorted(want)
+
+
+def test_guests_with_a_common_surname_are_not_all_compared(spark):
+    names = [f"{a}{b}{c}{d} smith" for a in "kqvx" for b in "aeiou" for c in "kqvx" for d in "aeiou"]
+    frame = spark.createDataFrame([(1, n) for n in names], "block long, name string")
+    compared = sharing_letters(frame, 1).distinct().where("name <> other").count()
+    assert compared == sum(a != b and edits(a, b) == 1 for a in names for b in names)
+
+
 def test_whole_table(spark, odd):
     cards = [(r["card_id"], r["guest_name"], r["phone"], r["email"]) for r in spark.read.parquet(f"{odd}/guest_cards.parquet").collect()]
     assert sorted(map(tuple, unify_guests(spark, odd).collect())) == plain(cards, 2)
