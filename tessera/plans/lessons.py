@@ -38,7 +38,7 @@ NULLABLE = ("subject", "prereq_subject")
 
 
 def _semi(child: DataFrame, cols: list[str], parent: DataFrame, pcols: list[str]) -> DataFrame:
-    p = parent.select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(pcols)]).distinct()
+    p = parent.select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(pcols)])
     cond = [child[c].eqNullSafe(p[f"__p{i}"]) if c in NULLABLE else child[c] == p[f"__p{i}"] for i, c in enumerate(cols)]
     return child.join(p, cond, "left_semi")
 
@@ -69,7 +69,7 @@ def check_catalog(tables: dict[str, DataFrame]) -> DataFrame:
             present = df
             for c in (c for c in cols if c not in NULLABLE):
                 present = present.filter(F.col(c).isNotNull())
-            p = tables[parent].select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(pcols)]).distinct()
+            p = tables[parent].select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(pcols)])
             cond = [present[c].eqNullSafe(p[f"__p{i}"]) for i, c in enumerate(cols)]
             orphan_rows = orphan_rows + present.join(p, cond, "left_anti").agg(F.count(F.lit(1))).scalar()
         row = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
@@ -112,12 +112,10 @@ def most_expensive_author_frame(authors: DataFrame) -> DataFrame:
 
 def author_modules_frame(authors: DataFrame, modules: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each author's distinct module titles, sorted and joined with '; '.
-    Titles are de-duplicated by a distributed aggregate before the per-author
-    list is built, so each list holds distinct titles only."""
+    Titles and modules come from one set per author, which needs a single aggregate."""
     m = modules.select(F.col("subject").alias("__s"), F.col("number").alias("__n"), "title")
     known = mapping.join(authors.select("aid"), "aid", "left_semi")
     taught = known.join(m, known["subject"].eqNullSafe(m["__s"]) & (known["number"] == m["__n"]))
-    counts = taught.groupBy("aid").agg(F.count_distinct(F.struct("subject", "number")).alias("module_count"))
-    titles = (taught.select("aid", "title").distinct().groupBy("aid")
-              .agg(F.array_join(F.array_sort(F.collect_list("title")), "; ").alias("modules")))
-    return titles.join(counts, "aid").select("aid", "modules", "module_count")
+    sets = taught.groupBy("aid").agg(F.collect_set(F.struct("subject", "number", "title")).alias("taught"))
+    return sets.select("aid", F.array_join(F.array_sort(F.array_distinct("taught.title")), "; ").alias("modules"),
+                       F.size(F.array_distinct(F.transform("taught", lambda t: F.struct(t["subject"], t["number"])))).cast("bigint").alias("module_count"))
