@@ -53,12 +53,11 @@ def duplicate_keys(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataF
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str, relation: str) -> DataFrame:
     """Non-NULL child values with no parent row, and how many child rows
-    carry each. Child rows are counted per value first, so the anti-join
-    sees one row per value."""
-    per_value = (child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-                 .agg(F.count(F.lit(1)).alias("child_rows")))
-    parents = parent.select(F.col(parent_column).alias("value")).distinct()
-    return per_value.join(parents, "value", "left_anti").select(
+    carry each. Only child rows without a parent are counted, so that no
+    task holds the values that have one."""
+    values = child.select(F.col(column).alias("value")).filter(F.col("value").isNotNull())
+    lost = values.join(parent.select(F.col(parent_column).alias("value")), "value", "left_anti")
+    return lost.groupBy("value").agg(F.count(F.lit(1)).alias("child_rows")).select(
         F.lit(relation).alias("relation"), F.col("value").cast("bigint"), F.col("child_rows").cast("bigint"))
 
 
