@@ -41,3 +41,12 @@ def test_references_of_the_catalog_need_no_aggregate(spark):
     lists = author_modules_frame(author, module, taught)
     assert sorted(map(tuple, lists.collect())) == [(1, "a; b", 3), (2, "", 1)]
     assert optimized(lists).count("Aggregate") == 1
+
+
+def test_keys_that_seldom_repeat_are_dealt_out_by_number(spark, monkeypatch):
+    monkeypatch.setattr(relational, "SPREAD_ROWS", 100)
+    frame = spark.range(1500).select((F.col("id") % 1400).alias("id"))
+    held = relational.spread(frame, ["id"]).groupBy("id").count().groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == 15 and max(r["count"] for r in held) < 200
+    assert relational.split_repeated(frame, ["id"])[1].count() == 200
+    assert relational.spread(frame, ["id"], rows=100) is frame
