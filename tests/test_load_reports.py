@@ -1,5 +1,7 @@
 """Reports on what the loads and streams left behind."""
 
+from pyspark.sql import functions as F
+
 from tessera.plans import documents, visits, warehouse
 from tessera.plans.orders_changes import apply_changes
 from tessera.streaming.line_totals import current_lines
@@ -28,3 +30,16 @@ def test_intake_outcomes_cover_every_file(spark, odd):
 def test_streamed_lines_equal_the_applied_feed(spark, odd):
     got, want = current_lines(spark, odd), apply_changes(spark, odd)
     assert got.exceptAll(want.select(*got.columns)).count() == want.select(*got.columns).exceptAll(got).count() == 0
+
+
+def test_visits_are_added_up_before_customers_are_joined(spark):
+    resolved = spark.createDataFrame([(1, 1, 5), (1, 2, 7), (1, 2, 1), (2, 2, 2), (1, 3, 9), (1, 4, 1)], "restaurant_id long, customer_id long, bill int").select(
+        "restaurant_id", "customer_id", *[F.col("bill").cast("decimal(19,4)").alias(c) for c in ("food_bill", "alcohol_bill")])
+    tables = {"resolved": resolved, "restaurant": spark.createDataFrame([(1, "a"), (2, "b")], "restaurant_id long, restaurant_name string"),
+              "customer": spark.createDataFrame([(1, False), (2, True), (3, False), (4, True)], "customer_id long, loyalty_member boolean")}
+    found = visits.revenue_by_restaurant_frame(tables)
+    assert sorted((r["restaurant"], r["visits"], r["customers"], r["loyalty_customers"], int(r["revenue"])) for r in found.collect()) == [("a", 3, 2, 2, 18), ("b", 1, 1, 1, 4)]
+    every = visits.revenue_by_restaurant_frame(tables, loyalty_only=False)
+    assert sorted((r["restaurant"], r["visits"], r["customers"], r["loyalty_customers"]) for r in every.collect()) == [("a", 5, 4, 2), ("b", 1, 1, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") > plan.index("Join")  # an aggregate stands below the joins
