@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import duplicate_values, spread
 from tessera.sources.catalog import replace_tables
 from tessera.sources.tables import write_and_read
 
@@ -48,7 +49,7 @@ def build_catalog(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     t = dict(tables)
     pre = _semi(t["module_prerequisite"], ["subject", "number"], t["module"], ["subject", "number"])
     t["module_prerequisite"] = _semi(pre, ["prereq_subject", "prereq_number"], t["module"], ["subject", "number"])
-    amm = _semi(t["author_module_mapping"].distinct(), ["aid"], t["author"], ["aid"])
+    amm = _semi(spread(t["author_module_mapping"], KEYS["author_module_mapping"]).distinct(), ["aid"], t["author"], ["aid"])
     t["author_module_mapping"] = _semi(amm, ["subject", "number"], t["module"], ["subject", "number"])
     return t
 
@@ -60,7 +61,7 @@ def check_catalog(tables: dict[str, DataFrame]) -> DataFrame:
     for name in TABLES:
         df = tables[name]
         keys = KEYS[name]
-        dup_rows = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        dup_rows = (duplicate_values(spread(df.select(*keys), keys), keys, "n")
                     .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar())
         orphan_rows = F.lit(0).cast("bigint")
         for child, cols, parent, pcols in REFERENCES:
@@ -82,7 +83,9 @@ def check_catalog(tables: dict[str, DataFrame]) -> DataFrame:
 def load_catalog(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Drop (children first) and create the five tables, write them, and
     return the key and reference checks of what was written."""
-    built = build_catalog(tables)
+    # Stored first, as its rows are counted before they are compared.
+    assigned = write_and_read(tables["author_module_mapping"], f"{out}/assigned")
+    built = build_catalog({**tables, "author_module_mapping": assigned})
     written = {n: write_and_read(built[n], f"{out}/{n}") for n in TABLES}
     replace_tables(spark, {f"lessons_{n}": f"{out}/{n}" for n in TABLES},
                    drop_order=[f"lessons_{n}" for n in reversed(TABLES)])
@@ -116,6 +119,6 @@ def author_modules_frame(authors: DataFrame, modules: DataFrame, mapping: DataFr
     m = modules.select(F.col("subject").alias("__s"), F.col("number").alias("__n"), "title")
     known = mapping.join(authors.select("aid"), "aid", "left_semi")
     taught = known.join(m, known["subject"].eqNullSafe(m["__s"]) & (known["number"] == m["__n"]))
-    sets = taught.groupBy("aid").agg(F.collect_set(F.struct("subject", "number", "title")).alias("taught"))
+    sets = spread(taught, ["aid"], mapping.count()).groupBy("aid").agg(F.collect_set(F.struct("subject", "number", "title")).alias("taught"))
     return sets.select("aid", F.array_join(F.array_sort(F.array_distinct("taught.title")), "; ").alias("modules"),
                        F.size(F.array_distinct(F.transform("taught", lambda t: F.struct(t["subject"], t["number"])))).cast("bigint").alias("module_count"))
