@@ -20,8 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.arrow_text import steps
 from tessera.llm.word_cache import WordEncoder
 
+#: Token ids that are decoded at once.
+DECODED_IDS = 1 << 19
+
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, UNUSED, BYTE = 1, 2, 3, 5, 6
 UNIGRAM, BPE = 1, 2
@@ -126,6 +130,13 @@ def joined_pieces(pieces: pa.Array, column: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends[bounds]), data]).cast(pa.large_string())
 
 
+def id_steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` with at most DECODED_IDS ids, or one row."""
+    lengths = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)
+    for first, end in steps(np.append(0, np.cumsum(lengths, dtype=np.int64)), DECODED_IDS):
+        yield batch.slice(first, end - first)
+
+
 def decode_texts(encoded: DataFrame, model_file: str, column: str = "text") -> DataFrame:
     """The rows of ``encoded`` with the text of their ``ids`` in ``column``, in place of one of that name; null ids give an empty text."""
     with open(model_file, "rb") as file:
@@ -134,7 +145,7 @@ def decode_texts(encoded: DataFrame, model_file: str, column: str = "text") -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = rebuild(model)
         pieces = piece_bytes(tokenizer)
-        for batch in batches:
+        for batch in (part for whole in batches for part in id_steps(whole)):
             try:
                 texts = joined_pieces(pieces, batch.column("ids"))
             except pa.ArrowInvalid:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +45,11 @@ class WordEncoder:
                 new = [w for w in new if w not in self.known]
             for at in range(0, len(new), ENCODED_AT_ONCE):
                 part = new[at:at + ENCODED_AT_ONCE]
-                self.known.update(zip(part, self.encode(part)))
+                # As bytes, the ids of a word take a quarter of the memory of a list of numbers.
+                self.known.update((w, array("I", ids).tobytes()) for w, ids in zip(part, self.encode(part)))
             found = [self.known[w] for w in distinct]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            ids = np.frombuffer(b"".join(found), np.uint32)
             begin = np.cumsum(sizes) - sizes
             marks = ids[begin + sizes - 1] if self.flags else np.zeros(len(found), np.uint32)
             sizes = sizes - self.flags
