@@ -169,3 +169,14 @@ def test_quality_judges_long_texts_by_all_their_parts(spark, data_root):
     made = spark.createDataFrame([(-1 - k, t) for k, t in enumerate(stuck + late)], "doc_id long, text string")
     got = {r["doc_id"]: r["quality"] >= 0.5 for r in quality_scores(rows.union(made)).where("doc_id < 0").collect()}
     assert [got[-1 - k] for k in range(10)] == [False] * 5 + [True] * 5
+
+
+def test_ids_are_decoded_in_steps(monkeypatch):
+    import pyarrow as pa
+
+    from tessera.llm import piece_tokens
+    monkeypatch.setattr(piece_tokens, "DECODED_IDS", 4)
+    lists = [[1, 2], [3, 4], None, [5], list(range(9)), []]
+    parts = [p.column("ids").to_pylist() for p in piece_tokens.id_steps(pa.record_batch({"ids": pa.array(lists, pa.list_(pa.int64()))}))]
+    assert [x for p in parts for x in p] == lists
+    assert all(len(p) == 1 or sum(len(x or []) for x in p) <= 4 for p in parts) and len(parts) > 2
