@@ -24,7 +24,7 @@ from tessera.llm.arrow_text import steps
 from tessera.llm.word_cache import WordEncoder
 
 #: Token ids that are decoded at once.
-DECODED_IDS = 1 << 19
+DECODED_IDS = 1 << 18
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, UNUSED, BYTE = 1, 2, 3, 5, 6

@@ -16,7 +16,7 @@ CACHED_WORDS = 200_000
 #: Words that are encoded at once; the library's result for a word takes about a thousand times its ids.
 ENCODED_AT_ONCE = 10_000
 #: Text that is split at once.
-SPLIT_BYTES = 4 << 20
+SPLIT_BYTES = 2 << 20
 
 
 class WordEncoder:

@@ -180,3 +180,13 @@ def test_ids_are_decoded_in_steps(monkeypatch):
     parts = [p.column("ids").to_pylist() for p in piece_tokens.id_steps(pa.record_batch({"ids": pa.array(lists, pa.list_(pa.int64()))}))]
     assert [x for p in parts for x in p] == lists
     assert all(len(p) == 1 or sum(len(x or []) for x in p) <= 4 for p in parts) and len(parts) > 2
+
+
+def test_long_texts_reach_tasks_in_small_batches(spark):
+    import pyarrow as pa
+
+    from tessera.session import apply_job_settings
+    apply_job_settings(spark)
+    rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 4000).alias("text"))
+    sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows], "bytes": [b.nbytes]}) for b in batches), "n long, bytes long").collect()
+    assert sum(r["n"] for r in sizes) == 3000 and max(r["bytes"] for r in sizes) < 10 << 20
