@@ -141,30 +141,45 @@ def triples(data: np.ndarray) -> np.ndarray:
 
 
 def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the scorer sees of each text: the shares of its triples, then the heuristics' measures."""
+    """What the scorer sees of each text: the shares of its triples, then the heuristics' measures.
+
+    A text has few of all triples, so only numbers other than 0 are given, after their places.
+    """
     for batch in batches:
         data, offsets = flat_text(batch.column("text"))
         found = []
         for a, b in zip(offsets[:-1], offsets[1:]):
             shares = np.bincount(triples(data[a:b]), minlength=BUCKETS) / max(1, b - a - 2) if b - a > 2 else np.zeros(BUCKETS)
-            found.append(np.append(shares, measures(data[a:b], np.array([0, b - a]))[0][0]).astype(np.float32).tobytes())
+            whole = np.append(shares, measures(data[a:b], np.array([0, b - a]))[0][0]).astype(np.float32)
+            places = np.flatnonzero(whole).astype(np.uint16)
+            found.append(places.tobytes() + whole[places].tobytes())
         yield pa.record_batch([batch.column("good"), pa.array(found, pa.binary())], ["good", "features"])
 
 
+def feature_rows(found: list[bytes]) -> np.ndarray:
+    """The numbers that ``features`` gives of each text, a row each."""
+    x = np.zeros((len(found), BUCKETS + len(HEURISTICS) + 1), np.float32)
+    for row, numbers in zip(x, found):
+        count = len(numbers) // 6
+        row[np.frombuffer(numbers, np.uint16, count)] = np.frombuffer(numbers, np.float32, count, 2 * count)
+    return x
+
+
 def train(x: np.ndarray, good: np.ndarray, turns: int = 300) -> np.ndarray:
     """Weights of a logistic regression, the last one constant, for features as they are.
 
-    All triples together and all measures together weigh alike at the start.
+    All triples together and all measures together weigh alike at the start. ``x`` is overwritten.
     """
     kinds = [BUCKETS, x.shape[1] - BUCKETS]
     parts = np.repeat(kinds, kinds)
     scale = (x.std(0) + 1e-3 * x[:, :BUCKETS].std(0).max() + 1e-9) * np.sqrt(parts, dtype=np.float32)
     middle = x.mean(0)
-    z = (x - middle) / scale
+    x -= middle
+    x /= scale
     weights, constant = np.zeros(x.shape[1], np.float32), 0.0
     for _ in range(turns):
-        error = (good - 1 / (1 + np.exp(-np.clip(z @ weights + constant, -30, 30)))).astype(np.float32)
-        weights += 4 * (error @ z / len(z) - 1e-4 * weights)
+        error = (good - 1 / (1 + np.exp(-np.clip(x @ weights + constant, -30, 30)))).astype(np.float32)
+        weights += 4 * (error @ x / len(x) - 1e-4 * weights)
         constant += 4 * error.mean()
     weights = weights / scale
     return np.append(weights, constant - middle @ weights)
@@ -207,8 +222,9 @@ def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     if len(chosen) < 2:
         return docs.select("doc_id", F.when(F.length("text") > 0, 1.0).otherwise(0.0).alias("quality"))
     fit = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").mapInArrow(features, "good double, features binary").collect()
-    x = np.stack([np.frombuffer(r["features"], np.float32) for r in fit])
-    return docs.mapInArrow(judge(train(x, np.array([r["good"] for r in fit]))), "doc_id long, quality double")
+    x, good = feature_rows([r["features"] for r in fit]), np.array([r["good"] for r in fit])
+    del fit  # the rows are no longer needed while the scorer is trained
+    return docs.mapInArrow(judge(train(x, good)), "doc_id long, quality double")
 
 
 def keep_good(docs: DataFrame, least: float = 0.5) -> DataFrame:

@@ -190,3 +190,16 @@ def test_long_texts_reach_tasks_in_small_batches(spark):
     rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 4000).alias("text"))
     sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows], "bytes": [b.nbytes]}) for b in batches), "n long, bytes long").collect()
     assert sum(r["n"] for r in sizes) == 3000 and max(r["bytes"] for r in sizes) < 10 << 20
+
+
+def test_features_come_back_as_rows():
+    import pyarrow as pa
+
+    from tessera.llm.quality import BUCKETS, feature_rows, features, measures, triples
+    texts = ["A text of a few words.", "", "ab", "Another text, with other words! " * 20]
+    found = next(features(iter([pa.record_batch({"good": [1.0] * 4, "text": texts})]))).column("features").to_pylist()
+    assert max(map(len, found)) < BUCKETS
+    for text, row in zip(texts, feature_rows(found)):
+        data = np.frombuffer(text.encode(), np.uint8)
+        shares = np.bincount(triples(data), minlength=BUCKETS) / max(1, len(data) - 2) if len(data) > 2 else np.zeros(BUCKETS)
+        assert np.array_equal(row, np.append(shares, measures(data, np.array([0, len(data)]))[0][0]).astype(np.float32))
